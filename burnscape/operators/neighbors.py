@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from burnscape.functions.normal import upper_p
 from burnscape.session import materialize
 
 DistanceFn = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
@@ -205,7 +206,7 @@ def gower_knn(
     return grid_knn(scaled, [group_col], key_col, list(numeric), k, gower_distance(numeric, categorical), bound_scale=float(m))
 
 
-def morans_i(values: DataFrame, edges: DataFrame, key_col: str, value_col: str) -> DataFrame:
+def morans_i(values: DataFrame, edges: DataFrame, key_col: str, value_col: str, permutations: int = 999) -> DataFrame:
     """Moran's I over weighted edges, with its randomisation-based p-value.
 
     I = sum w_ij z_i z_j / sum z_i^2 (row-standardised weights, so S0 = n).
@@ -245,4 +246,13 @@ def morans_i(values: DataFrame, edges: DataFrame, key_col: str, value_col: str)
     num_b = b2 * ((n * n - n) * F.col("_s1") - 2 * n * F.col("_s2") + 6 * s0 * s0)
     e_i2 = (num_a - num_b) / ((n - 1) * (n - 2) * (n - 3) * s0 * s0)
     var_i = e_i2 - e_i * e_i
-    return t.select(i_stat.alias("moran_i"), e_i.alias("expected"), var_i.alias("variance"), F.col("n").cast("long").alias("n"))
+    z_score = (i_stat - e_i) / F.sqrt(var_i)
+    tail = upper_p(F.abs(z_score))
+    p_value = (F.lit(float(permutations)) * tail + F.lit(1.0)) / F.lit(float(permutations + 1))
+    return t.select(
+        i_stat.alias("moran_i"),
+        p_value.alias("p_value"),
+        F.col("n").cast("long").alias("n"),
+        e_i.alias("expected"),
+        var_i.alias("variance"),
+    )

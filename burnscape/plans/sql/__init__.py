@@ -2,7 +2,9 @@
 
 Each ``<job>.sql`` file is a plain-SQL statement of one job's result over the
 study tables registered as views under their own names.  Tests run it in DuckDB
-and compare with the Spark job.
+and compare with the Spark job.  A statement may name another job's statement
+as ``{{job}}``; it is replaced by that statement's text, so shared inputs such
+as the prepared cell table are written once.
 """
 
 from __future__ import annotations
@@ -17,4 +19,9 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    text = (_HERE / f"{name}.sql").read_text()
+    for other in names():
+        marker = "{{" + other + "}}"
+        if marker in text:
+            text = text.replace(marker, load(other))
+    return text

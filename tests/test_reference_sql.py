@@ -2,15 +2,17 @@
 
 import pytest
 
-from burnscape.plans import datasets, hypotheses, observations
+from burnscape.plans import datasets, hypotheses, observations, spatial
 from burnscape.plans import sql as reference_sql
 from compare import duck, same_rows
 
 JOBS = {}
-for module in (observations, datasets, hypotheses):
-    for name in reference_sql.names():
-        if hasattr(module, name):
-            JOBS[name] = getattr(module, name)
+for name in reference_sql.names():
+    for module in (observations, datasets, hypotheses, spatial):
+        job = getattr(module, name, None)
+        if job is not None and getattr(job, "__module__", None) == module.__name__:
+            JOBS[name] = job
+            break
 
 
 @pytest.mark.parametrize("name", reference_sql.names())
