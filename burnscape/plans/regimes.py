@@ -271,7 +271,7 @@ def _fit_and_test(rows: DataFrame, features_per_split: str, trees: int, weight_c
         seed=SEED,
         weight_col=weight_col,
     )
-    test = forests.predictions(model, rows.where(F.col("split") == "test"))
+    test = model.predictions(rows.where(F.col("split") == "test"))
     return model, test
 
 
@@ -318,7 +318,7 @@ def tune_regime_classifier(spark: SparkSession, data_dir: str, folds: int = 5) -
             model = forests.fit(
                 fit_rows, "label", CLASSIFIER_NUMERIC, CLASSIFIER_CATEGORICAL, num_trees=TUNING_TREES, features_per_split=subset, seed=SEED
             )
-            scores.append(evaluator.evaluate(forests.predictions(model, hold)))
+            scores.append(evaluator.evaluate(model.predictions(hold)))
         results.append((subset, sum(scores) / len(scores)))
     best = max(results, key=lambda r: (r[1], -int(r[0])))[0]
     _, test = _fit_and_test(rows, best, CLASSIFIER_TREES)
