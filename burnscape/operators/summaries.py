@@ -1,4 +1,4 @@
-"""Grouped summaries: the numbers behind the study's charts and tables."""
+"""Grouped summaries: the numbers behind severity charts and tables."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
-"""Hypothesis tests of the study: differences between fires, factors and treatment.
+"""Hypothesis tests: differences in severity between fires, factors and treatment.
 
 The by-fire tests, tiering, Spearman and least squares use the untrimmed cell
-table (sentinels included as ordinary values, as the study does); the factor
+table (sentinels included as ordinary values); the factor
 and treatment tests use the prepared cells.
 """
 

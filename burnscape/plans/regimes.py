@@ -7,7 +7,7 @@ temperature, canopy cover, elevation, fuel group and life form, a 2-D
 neighbour embedding of that graph, and density clusters of the embedding with
 minimum size max(5, 5% of the fire).  Labels are attached to cells by key.
 Cluster 0 is noise.  Cluster numbers are local to each fire; the summaries
-below pool them by number, as the study does, and take ``by=`` to keep fires
+below pool them by number and take ``by=`` to keep fires
 apart.
 
 The regime table is computed once per session and data folder and stored
@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burnscape.operators import density, embedding, forests, neighbors, sampling, stats, summaries
@@ -325,3 +325,24 @@ def tune_regime_classifier(spark: SparkSession, data_dir: str, folds: int = 5) -
     test_accuracy = evaluator.evaluate(test)
     out = [(int(s), float(a), s == best, float(test_accuracy) if s == best else None) for s, a in results]
     return spark.createDataFrame(out, "features_per_split int, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
+def composition_long(prof: DataFrame) -> DataFrame:
+    """Fuel and life-form shares of each regime in long form, categories ranked within their family.
+
+    ``family`` is 'fuel' or 'veg'.  ``category_rank`` orders the categories of
+    a family by their mean share over all regimes, largest first (ties by
+    name), the order in which the composition chart lists them.
+    """
+    items = [("fuel", label, col) for col, label in PROFILE_FUELS.items()] + [("veg", label, col) for col, label in PROFILE_LIFE_FORMS.items()]
+    stack = F.explode(F.array(*[F.struct(F.lit(f).alias("family"), F.lit(lbl).alias("category"), F.col(c).cast("double").alias("share")) for f, lbl, c in items]))
+    long = prof.select("cluster", stack.alias("_s")).select("cluster", "_s.family", "_s.category", "_s.share")
+    means = long.groupBy("family", "category").agg(F.avg("share").alias("_mean"))
+    order = Window.partitionBy("family").orderBy(F.col("_mean").desc(), F.col("category"))
+    ranked = means.withColumn("category_rank", F.row_number().over(order).cast("int")).drop("_mean")
+    return long.join(ranked, on=["family", "category"]).select("cluster", "family", "category", "share", "category_rank")
+
+
+def regime_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuel and life-form shares per regime, long, with categories ranked within fuel and vegetation."""
+    return composition_long(regime_profile(spark, data_dir))

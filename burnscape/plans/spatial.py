@@ -2,7 +2,7 @@
 
 Cells are the distinct ``cell_id`` of the cell table (appended copies are
 identical rows and count once).  The eight-nearest-neighbour graph uses the
-stored ``x``, ``y`` (longitude and latitude in degrees) as the study does; each
+stored ``x``, ``y`` (longitude and latitude in degrees); each
 cell's edges weigh 1 / (number of its neighbours), so rows sum to one.
 """
 

@@ -1,6 +1,6 @@
 """Incremental scoring of pixel files as they arrive.
 
-The study's data are finite files, so every job in ``burnscape.plans`` is a
+The tables are finite files, so every job in ``burnscape.plans`` is a
 batch job.  The one step that naturally repeats is scoring a newly mapped fire
 with the fitted risk forest; ``score_arriving_pixels`` runs it as a Structured
 Streaming query over a folder of pixel Parquet files.

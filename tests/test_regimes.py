@@ -39,3 +39,18 @@ def test_report_scales_each_variable(spark):
     assert vpd.scaled.to_dict() == {1: 0.0, 2: 0.5, 3: 1.0}
     assert out[out.variable == "Elevation"].scaled.isna().all()
     assert len(out) == 3 * len(regimes.REPORT_ROWS)
+
+
+def test_composition_ranks_categories_within_family(spark):
+    cols = ["cluster", "n", *regimes.PROFILE_MEDIANS, *regimes.PROFILE_FUELS, *regimes.PROFILE_LIFE_FORMS]
+    rows = []
+    for cl, grass, shrub in [(1, 0.6, 0.1), (2, 0.2, 0.3)]:
+        r = {c: 0.0 for c in cols}
+        r.update(cluster=cl, n=5, fuel_grass=grass, fuel_shrub=shrub, veg_tree=0.5)
+        rows.append(tuple(int(r[c]) if c in ("cluster", "n") else float(r[c]) for c in cols))
+    schema = ", ".join(f"{c} {'int' if c in ('cluster', 'n') else 'double'}" for c in cols)
+    out = regimes.composition_long(spark.createDataFrame(rows, schema)).toPandas()
+    assert len(out) == 2 * (len(regimes.PROFILE_FUELS) + len(regimes.PROFILE_LIFE_FORMS))
+    fuel = out[out.family == "fuel"].drop_duplicates("category").set_index("category").category_rank
+    assert fuel["Grass"] == 1 and fuel["Shrub"] == 2
+    assert out[(out.family == "veg") & (out.category == "Tree")].category_rank.iloc[0] == 1
