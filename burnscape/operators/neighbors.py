@@ -43,6 +43,8 @@ def grid_knn(
     distance: DistanceFn,
     bound_scale: float = 1.0,
     ladder: int = 24,
+    query_col: str | None = None,
+    candidate_col: str | None = None,
 ) -> DataFrame:
     """The ``k`` nearest other points of every point within its group.
 
@@ -50,15 +52,28 @@ def grid_knn(
     never null) and whatever ``distance`` reads.  ``distance(q, c)`` builds the
     distance from two column getters (query side and candidate side).  Returns
     (group..., key, neighbor key, rank, distance) with rank 1 for the nearest.
+
+    With ``query_col`` / ``candidate_col`` (boolean columns) only flagged rows
+    ask for neighbours or serve as neighbours; a row may be both.  Extents
+    cover both kinds, so a query outside the candidates' box is still searched
+    until its buckets cover every candidate.
     """
     gk = list(group_cols)
     d = len(coords)
     nb = f"neighbor_{key_col}" if not key_col.startswith("neighbor") else f"{key_col}_2"
-    extra = [c for c in points.columns if c not in (*gk, key_col)]
-    pts = materialize(points.select(*gk, key_col, *extra), "knn-points")
+    src = points
+    if query_col is None:
+        src = src.withColumn("_isq", F.lit(True))
+        query_col = "_isq"
+    if candidate_col is None:
+        src = src.withColumn("_isc", F.lit(True))
+        candidate_col = "_isc"
+    extra = [c for c in src.columns if c not in (*gk, key_col)]
+    pts = materialize(src.select(*gk, key_col, *extra), "knn-points")
+    is_c = F.col(candidate_col)
 
-    # Per-group extent, size and starting bucket size.
-    ext_aggs = [F.count(F.lit(1)).alias("_n")]
+    # Per-group extent (queries and candidates), candidate count and starting bucket size.
+    ext_aggs = [F.sum(is_c.cast("long")).alias("_n")]
     for i, c in enumerate(coords):
         ext_aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
     ext = pts.groupBy(*gk).agg(*ext_aggs) if gk else pts.agg(*ext_aggs)
@@ -66,9 +81,10 @@ def grid_knn(
     ext = ext.withColumn("_span", F.when(span > 0, span).otherwise(F.lit(1.0)))
     ladder_df = ext.select(*gk, "_span", *[f"_lo{i}" for i in range(d)], F.explode(F.sequence(F.lit(0), F.lit(ladder))).alias("_j"))
     ladder_df = ladder_df.withColumn("_s", F.col("_span") / F.pow(F.lit(2.0), F.col("_j")))
+    cpts = pts.where(is_c)
     occ = (
-        pts.select(*gk, *coords)
-        .join(ladder_df, on=gk, how="inner") if gk else pts.select(*coords).crossJoin(ladder_df)
+        cpts.select(*gk, *coords)
+        .join(ladder_df, on=gk, how="inner") if gk else cpts.select(*coords).crossJoin(ladder_df)
     )
     occ = occ.select(*gk, "_j", *[_bucket(F.col(c), F.col(f"_lo{i}"), F.col("_s")).alias(f"_b{i}") for i, c in enumerate(coords)])
     per_bucket = occ.groupBy(*gk, "_j", *[f"_b{i}" for i in range(d)]).agg(F.count(F.lit(1)).alias("_c"))
@@ -84,17 +100,18 @@ def grid_knn(
 
     base = with_ext(pts)
     offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=d)]
-    queries = base.select(*gk, key_col)
+    # A query with no possible neighbour (alone in its group) has nothing to find.
+    queries = base.where(F.col(query_col) & (F.col("_n") - F.col(candidate_col).cast("long") > 0)).select(*gk, key_col)
     results: list[DataFrame] = []
     round_no = 0
     while True:
         size = F.col("_s0") * F.lit(float(2**round_no))
-        cand = base.select(
+        cand = base.where(is_c).select(
             *gk,
             *[F.col(c).alias(f"c__{c}") for c in [key_col, *extra]],
             *[_bucket(F.col(c), F.col(f"_lo{i}"), size).alias(f"_b{i}") for i, c in enumerate(coords)],
         )
-        q = with_ext(queries.join(pts, on=[*gk, key_col], how="inner"))
+        q = with_ext(queries.join(pts.where(F.col(query_col)), on=[*gk, key_col], how="inner"))
         q = q.select(
             *gk,
             "_n",
@@ -109,10 +126,12 @@ def grid_knn(
             F.col(f"q__{key_col}") != F.col(f"c__{key_col}")
         )
         dist = distance(lambda c: F.col(f"q__{c}"), lambda c: F.col(f"c__{c}"))
-        pairs = pairs.select(*gk, "_n", "_span", "_size", F.col(f"q__{key_col}").alias(key_col), F.col(f"c__{key_col}").alias(nb), dist.alias("distance"))
+        pairs = pairs.select(
+            *gk, "_n", "_span", "_size", F.col(f"q__{candidate_col}"), F.col(f"q__{key_col}").alias(key_col), F.col(f"c__{key_col}").alias(nb), dist.alias("distance")
+        )
         w = Window.partitionBy(*gk, key_col).orderBy("distance", nb)
         ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        k_eff = F.least(F.lit(k), F.col("_n") - 1)
+        k_eff = F.least(F.lit(k), F.col("_n") - F.col(f"q__{candidate_col}").cast("long"))
         summary = ranked.groupBy(*gk, key_col).agg(
             F.count(F.lit(1)).alias("_got"),
             F.max("distance").alias("_kd"),
@@ -174,6 +193,16 @@ def gower_distance(numeric: Sequence[str], categorical: Sequence[str]) -> Distan
     return fn
 
 
+def _l1(numeric: Sequence[str]) -> DistanceFn:
+    def fn(q, c):
+        total = F.abs(q(numeric[0]) - c(numeric[0]))
+        for v in numeric[1:]:
+            total = total + F.abs(q(v) - c(v))
+        return total
+
+    return fn
+
+
 def gower_knn(
     rows: DataFrame,
     group_col: str,
@@ -185,25 +214,79 @@ def gower_knn(
     """Per group, each row's min(k, n - 1) nearest rows by Gower dissimilarity.
 
     Numbers are scaled by their range within the group (a zero range scales to
-    0).  The scaled numbers are the grid coordinates; a candidate outside the
-    searched buckets differs by more than the bucket size in one of them, so its
-    Gower distance exceeds size / (number of variables).
+    0).  Gower distance is (sum of scaled absolute differences + number of
+    label mismatches) / m, with m variables.  The search runs in levels of
+    label mismatch p = 0, 1, ...: at level p every query meets, per label
+    combination that differs from its own in exactly p labels, the k nearest
+    rows of that combination by the numeric part alone (an exact grid search,
+    where a row outside the searched buckets differs by more than the bucket
+    size in some number).  A query needs level p + 1 only while it has fewer
+    than min(k, n - 1) neighbours or its k-th distance is at least (p + 1) / m,
+    because every row at that level is at least that far.  So a 10th
+    neighbour with a different label never forces a search of the whole group.
     """
-    rng = rows.groupBy(group_col).agg(*[F.min(v).alias(f"_min_{v}") for v in numeric], *[F.max(v).alias(f"_max_{v}") for v in numeric])
-    scaled = rows.join(rng, on=group_col, how="inner").select(
-        group_col,
-        key_col,
-        *[
-            F.when(F.col(f"_max_{v}") > F.col(f"_min_{v}"), (F.col(v) - F.col(f"_min_{v}")) / (F.col(f"_max_{v}") - F.col(f"_min_{v}")))
-            .otherwise(F.lit(0.0))
-            .cast("double")
-            .alias(v)
-            for v in numeric
-        ],
-        *categorical,
+    rng = rows.groupBy(group_col).agg(
+        *[F.min(v).alias(f"_min_{v}") for v in numeric], *[F.max(v).alias(f"_max_{v}") for v in numeric], F.count(F.lit(1)).alias("_gn")
     )
-    m = len(numeric) + len(categorical)
-    return grid_knn(scaled, [group_col], key_col, list(numeric), k, gower_distance(numeric, categorical), bound_scale=float(m))
+    scaled = materialize(
+        rows.join(rng, on=group_col, how="inner").select(
+            group_col,
+            key_col,
+            *[
+                F.when(F.col(f"_max_{v}") > F.col(f"_min_{v}"), (F.col(v) - F.col(f"_min_{v}")) / (F.col(f"_max_{v}") - F.col(f"_min_{v}")))
+                .otherwise(F.lit(0.0))
+                .cast("double")
+                .alias(v)
+                for v in numeric
+            ],
+            *categorical,
+            "_gn",
+        ),
+        "gower-scaled",
+    )
+    m = float(len(numeric) + len(categorical))
+    nb = f"neighbor_{key_col}"
+    groups = [group_col, *categorical]
+    combos = scaled.select(*groups).distinct()
+
+    def finish(found: DataFrame, flags: list[Column]) -> DataFrame:
+        total = F.col("distance")
+        for f in flags:
+            total = total + f
+        return found.select(group_col, key_col, nb, (total / F.lit(m)).alias("distance"))
+
+    # Level 0: neighbours with the same labels.
+    level0 = grid_knn(scaled.select(*groups, key_col, *numeric), groups, key_col, list(numeric), k, _l1(numeric))
+    found = materialize(finish(level0, [F.lit(0.0) for _ in categorical]), "gower-level")
+    sizes = scaled.select(group_col, key_col, F.least(F.lit(k), F.col("_gn") - 1).alias("_keff"))
+    for p in range(1, len(categorical) + 1):
+        ranked = found.withColumn("_r", F.row_number().over(Window.partitionBy(group_col, key_col).orderBy("distance", nb)))
+        kth = ranked.where(F.col("_r") <= k).groupBy(group_col, key_col).agg(F.count(F.lit(1)).alias("_got"), F.max("distance").alias("_kd"))
+        status = sizes.join(kth, on=[group_col, key_col], how="left")
+        need = status.where(F.coalesce(F.col("_got"), F.lit(0)) < F.col("_keff")).unionByName(
+            status.where((F.col("_got") >= F.col("_keff")) & (F.col("_kd") >= F.lit(p / m)))
+        ).select(group_col, key_col)
+        queries = scaled.join(need, on=[group_col, key_col], how="left_semi").select(
+            group_col, key_col, *numeric, *[F.col(c).alias(f"_own_{c}") for c in categorical]
+        )
+        mismatch = [F.when(F.col(f"_own_{c}") == F.col(c), F.lit(0.0)).otherwise(F.lit(1.0)) for c in categorical]
+        n_mis = mismatch[0]
+        for x in mismatch[1:]:
+            n_mis = n_mis + x
+        targets = queries.join(combos, on=group_col, how="inner").where(n_mis == F.lit(float(p)))
+        copies = targets.select(*groups, key_col, *numeric, *[c.alias(f"_mis{i}") for i, c in enumerate(mismatch)], F.lit(True).alias("_q"), F.lit(False).alias("_c"))
+        cands = scaled.select(
+            *groups, key_col, *numeric, *[F.lit(0.0).alias(f"_mis{i}") for i in range(len(categorical))], F.lit(False).alias("_q"), F.lit(True).alias("_c")
+        )
+        both = materialize(copies.unionByName(cands), "gower-level-input")
+        if both.where(F.col("_q")).limit(1).count() == 0:
+            break
+        nn = grid_knn(both, groups, key_col, list(numeric), k, _l1(numeric), query_col="_q", candidate_col="_c")
+        flags = copies.select(*groups, key_col, *[f"_mis{i}" for i in range(len(categorical))])
+        nn = nn.join(flags, on=[*groups, key_col], how="inner")
+        found = materialize(found.unionByName(finish(nn, [F.col(f"_mis{i}") for i in range(len(categorical))])), "gower-level")
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy(group_col, key_col).orderBy("distance", nb)).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(group_col, key_col, nb, "rank", "distance")
 
 
 def morans_i(values: DataFrame, edges: DataFrame, key_col: str, value_col: str, permutations: int = 999) -> DataFrame:
