@@ -130,27 +130,19 @@ def grid_knn(
             *gk, "_n", "_span", "_size", F.col(f"q__{candidate_col}"), F.col(f"q__{key_col}").alias(key_col), F.col(f"c__{key_col}").alias(nb), dist.alias("distance")
         )
         w = Window.partitionBy(*gk, key_col).orderBy("distance", nb)
+        whole = Window.partitionBy(*gk, key_col)
         ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         k_eff = F.least(F.lit(k), F.col("_n") - F.col(f"q__{candidate_col}").cast("long"))
-        summary = ranked.groupBy(*gk, key_col).agg(
-            F.count(F.lit(1)).alias("_got"),
-            F.max("distance").alias("_kd"),
-            F.max("_size").alias("_size"),
-            F.max("_span").alias("_span"),
-            F.max(k_eff).alias("_keff"),
+        # Finality from window aggregates over the same partitioning as the ranking (no second shuffle).
+        got = F.count(F.lit(1)).over(whole)
+        kd = F.max("distance").over(whole)
+        done_cond = ((got >= k_eff) & (kd * F.lit(float(bound_scale)) <= F.col("_size"))) | (F.col("_size") >= F.col("_span"))
+        round_rows = materialize(
+            ranked.select(*gk, key_col, nb, F.col("rank").cast("int").alias("rank"), "distance", done_cond.alias("_done")), "knn-round"
         )
-        done_cond = ((F.col("_got") >= F.col("_keff")) & (F.col("_kd") * F.lit(float(bound_scale)) <= F.col("_size"))) | (
-            F.col("_size") >= F.col("_span")
-        )
-        status = materialize(summary.select(*gk, key_col, done_cond.alias("_done")), "knn-status")
-        done_keys = status.where(F.col("_done")).select(*gk, key_col)
-        results.append(
-            materialize(
-                ranked.join(done_keys, on=[*gk, key_col], how="left_semi").select(*gk, key_col, nb, F.col("rank").cast("int").alias("rank"), "distance"),
-                "knn-result",
-            )
-        )
-        # Queries with no candidate at all this round are not in ``status``.
+        results.append(round_rows.where(F.col("_done")).drop("_done"))
+        done_keys = round_rows.where(F.col("_done")).select(*gk, key_col).distinct()
+        # Queries with no candidate at all this round have no rows and stay open.
         queries = materialize(queries.join(done_keys, on=[*gk, key_col], how="left_anti"), "knn-open")
         round_no += 1
         if queries.limit(1).count() == 0:
