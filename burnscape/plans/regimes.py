@@ -22,9 +22,9 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burnscape.operators import density, embedding, forests, neighbors, sampling, stats, summaries
+from burnscape.operators import density, embedding, forests, sampling, stats, summaries
 from burnscape.operators.ranks import exact_quantiles
-from burnscape.plans.spatial import GOWER_CATEGORICAL, GOWER_NUMERIC, regime_features
+from burnscape.plans.spatial import GOWER_CATEGORICAL, GOWER_NUMERIC, regime_features, stored_gower_graph
 from burnscape.session import materialize
 from burnscape.sources import tables
 
@@ -107,14 +107,8 @@ def _scaled(rows: DataFrame) -> DataFrame:
 
 
 def gower_graph(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Per fire, the min(k, n-1) Gower-nearest cells of every cell (stored once)."""
-
-    def build():
-        rows = regime_rows(spark, data_dir).select("fire", "cell_id", *GOWER_NUMERIC, *GOWER_CATEGORICAL)
-        nn = neighbors.gower_knn(rows, "fire", "cell_id", GOWER_NUMERIC, GOWER_CATEGORICAL, k=k)
-        return nn.select("fire", "cell_id", F.col("neighbor_cell_id").alias("neighbor_id"), "rank", "distance")
-
-    return _once(spark, data_dir, "regime-gower-graph", build)
+    """Per fire, the min(k, n-1) Gower-nearest cells of every cell (stored once, shared with ``gower_knn``)."""
+    return stored_gower_graph(spark, data_dir, k)
 
 
 def neighbor_embedding(spark: SparkSession, data_dir: str) -> DataFrame:

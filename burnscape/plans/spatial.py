@@ -68,10 +68,25 @@ def regime_features(spark: SparkSession, data_dir: str, min_rows: int = 10) -> D
     return complete.join(sizes.select("fire"), on="fire", how="left_semi")
 
 
+_GRAPHS: dict[tuple[str, str, int], DataFrame] = {}
+
+
+def stored_gower_graph(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The Gower k-NN table, computed once per session and data folder and stored.
+
+    Regime discovery reads the same graph, so both jobs share one search.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, k)
+    if key not in _GRAPHS:
+        rows = materialize(
+            regime_features(spark, data_dir).select("fire", "cell_id", *GOWER_NUMERIC, *GOWER_CATEGORICAL), "gower-rows"
+        )
+        nn = neighbors.gower_knn(rows, "fire", "cell_id", GOWER_NUMERIC, GOWER_CATEGORICAL, k=k)
+        out = nn.select("fire", "cell_id", F.col("neighbor_cell_id").alias("neighbor_id"), F.col("rank").cast("int").alias("rank"), "distance")
+        _GRAPHS[key] = materialize(out, "gower-graph")
+    return _GRAPHS[key]
+
+
 def gower_knn(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per fire, each cell's ten nearest cells by Gower dissimilarity of the regime variables."""
-    rows = materialize(
-        regime_features(spark, data_dir).select("fire", "cell_id", *GOWER_NUMERIC, *GOWER_CATEGORICAL), "gower-rows"
-    )
-    nn = neighbors.gower_knn(rows, "fire", "cell_id", GOWER_NUMERIC, GOWER_CATEGORICAL, k=k)
-    return nn.select("fire", "cell_id", F.col("neighbor_cell_id").alias("neighbor_id"), F.col("rank").cast("int").alias("rank"), "distance")
+    return stored_gower_graph(spark, data_dir, k)
