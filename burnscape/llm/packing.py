@@ -8,8 +8,11 @@ padding; a batch takes sequences of one length.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,39 +22,54 @@ from pyspark.sql import functions as F
 END_OF_DOCUMENT = 1
 LONGEST = 2048
 #: Words whose ids a worker remembers; the ids of further words are worked out each time.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+PUNCTUATION = b".,;:!?%&*$#"
 
 
-class WordTokenizer:
-    """Token ids of texts, worked out once for each word that a worker meets often.
+class WordTokenizer(dict):
+    """Token ids of words, each worked out once if a worker meets it often.
 
-    Right for tokenizers that never join text across white space, as those that drop
-    white space don't.  ``definition`` is the content of a tokenizer file.
+    Maps a word in UTF-8 to its ids as unsigned 32-bit numbers.  Right for tokenizers that
+    never join text across white space, nor letters or digits with the punctuation after
+    them, and that keep a run of letters whole.  ``definition`` is the content of a
+    tokenizer file.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._ids: dict[bytes, bytes] = {}
-
-    def encode(self, texts: Iterable[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers.
-
-        Letters A-Z count as lower case, as the tokenizer itself treats them.
-        """
-        split = [t.lower().split() for t in texts]
-        missing = list(set().union(*split).difference(self._ids))
-        encoded = self._tokenizer.encode_batch_fast([w.decode(errors="replace") for w in missing], add_special_tokens=False)
-        fresh = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(missing, encoded)}
-        room = REMEMBERED_WORDS - len(self._ids)
-        if len(fresh) <= room:
-            self._ids |= fresh
-            return [b"".join(map(self._ids.__getitem__, words)) for words in split]
-        known = {w: i for words in split for w in words if (i := self._ids.get(w)) is not None} | fresh
-        self._ids |= dict(list(fresh.items())[: max(0, room)])
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._merge = self._tokenizer.model.tokenize
+        self._as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(PUNCTUATION)
+        if len(core) < len(word) and core[-1:].isalnum():
+            ids = self[core] + self[word[len(core) :]]
+        else:
+            ids = array("I", self._work_out(word.decode(errors="replace"))).tobytes()
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+    def _work_out(self, word: str) -> list[int]:
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            # No rule changes or splits the word, so the merges apply to it directly.
+            return [t.id for t in self._merge(word if word.isascii() else self._as_bytes(word)[0][0])]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text; letters A-Z count as lower case, as the tokenizer treats them."""
+        return b"".join(map(self.__getitem__, text.lower().split()))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for each worker process, which keeps its words from task to task."""
+    return WordTokenizer(definition)
 
 
 def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
@@ -76,13 +94,13 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, longest: int = LONGEST)
     names = ["doc_id", "start", "length", "doc_tokens", "tokens"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 rows: list[list] = [[] for _ in names]
-                for row, ids in enumerate(tokenizer.encode(part["text"].to_pylist())):
-                    ids += end
+                for row, text in enumerate(part["text"]):
+                    ids = tokenizer.encode(text.as_py()) + end
                     start, total = 0, len(ids) // 4
                     for length in piece_lengths(total, longest):
                         for column, value in zip(rows, (row, start, length, total, ids[4 * start : 4 * (start + length)])):
