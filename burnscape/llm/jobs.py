@@ -119,15 +119,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{checkpoint_dir(spark).rstrip('/')}/burnscape-archives-{uuid.uuid4().hex}"
     warc.write_archives(warc.with_shared_payloads(_table(spark, data_dir, "pages")), path)
-    records = warc.with_payload(warc.read_archives(spark, path))
-    notes = F.when(F.col("record_type") == "metadata", F.col("block").cast("string"))
+    records = warc.read_archives(spark, path)
+    notes = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
+    stored = F.when(F.col("record_type") == "response", F.col("payload"))
+    stated = F.regexp_replace(F.element_at("headers", "WARC-Payload-Digest"), "^sha1:", "")
+    noted = {"page-id": "page_id", "payload-bytes": "stated_bytes", "refers-to-page": "refers_to"}
     slim = records.select(
         "record_id",
         "record_type",
         "concurrent_to",
-        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        F.coalesce(F.sha1("payload"), F.regexp_replace(F.get(F.map_values(F.map_filter("headers", lambda k, _: k == "WARC-Payload-Digest")), F.lit(0)), "^sha1:", "")).alias("payload_digest"),
-        *(F.regexp_extract(notes, rf"(?m)^{name}: ([0-9-]+)", 1).try_cast("bigint").alias(column) for name, column in (("page-id", "page_id"), ("payload-bytes", "stated_bytes"), ("refers-to-page", "refers_to"))),
+        F.octet_length(stored).cast("bigint").alias("payload_bytes"),
+        F.coalesce(F.sha1(stored), stated).alias("payload_digest"),
+        *(F.regexp_extract(notes, rf"(?m)^{name}: ([0-9-]+)", 1).try_cast("bigint").alias(column) for name, column in noted.items()),
     )
     captures = warc.assemble_captures(slim)
     return captures.select(

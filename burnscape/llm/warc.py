@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burnscape.session import materialize
+
 VERSION = "WARC/1.1\r\n"
 END_OF_RECORD = "\r\n\r\n"
 #: Payloads of fewer bytes are stored each time.
 MIN_SHARED_BYTES = 1000
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-RECORD = "record_id string, record_type string, concurrent_to string, target_uri string, headers map<string,string>, block binary"
+RECORD = "record_id string, record_type string, concurrent_to string, target_uri string, headers map<string,string>, http_header string, payload binary"
 
 
 def _record(fields: dict[str, Column | str], block: Column) -> Column:
@@ -47,6 +49,8 @@ def with_shared_payloads(pages: DataFrame, min_bytes: int = MIN_SHARED_BYTES) ->
     rows = pages.select("page_id", F.regexp_replace("url", r"[\r\n]", "%0A").alias("url"), payload.alias("payload"), F.sha1(payload.cast("binary")).alias("payload_digest"))
     large = rows.where(F.octet_length("payload") >= min_bytes)
     shared = large.groupBy("payload_digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("pages")).where("pages > 1")
+    # Written first, so that Spark knows the size and need not move the pages if few are shared.
+    shared = materialize(shared, "shared-payloads")
     refers = F.when(F.col("page_id").eqNullSafe(F.col("stored")), None).otherwise(F.col("stored"))
     return rows.join(shared.drop("pages"), "payload_digest", "left").select("page_id", "url", "payload", "payload_digest", refers.alias("refers_to"))
 
@@ -73,12 +77,14 @@ def write_archives(captures: DataFrame, path: str, date: str = "1970-01-01T00:00
         {"WARC-Type": "metadata", "WARC-Record-ID": _identifier("metadata", page, digest), "WARC-Concurrent-To": own, **about, "Content-Type": "application/warc-fields"}, noted
     )
     whole = F.concat_ws(END_OF_RECORD, request, F.when(F.col("refers_to").isNull(), response).otherwise(revisit), metadata)
-    captures.select(whole.alias("value")).write.mode("errorifexists").option("lineSep", END_OF_RECORD).option("compression", "gzip").text(path)
+    captures.select(whole.alias("value")).write.mode("errorifexists").option("lineSep", END_OF_RECORD).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the compressed WARC files under ``path``.
 
+    ``payload`` is what follows the HTTP header, or the whole block of a record without one.
+
     The files are cut where a record may begin.  A payload that holds such a place itself
     is put together again by the record's length; compressed files are read in one piece,
     so its parts follow each other.  A record cut off by the end of its file is left out.
@@ -86,13 +92,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     parts = spark.read.option("lineSep", VERSION).text(path).select(F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("file"))
     schema = pa.schema(
         [(n, pa.string()) for n in ("record_id", "record_type", "concurrent_to", "target_uri")]
-        + [("headers", pa.map_(pa.string(), pa.string())), ("block", pa.binary())]
+        + [("headers", pa.map_(pa.string(), pa.string())), ("http_header", pa.string()), ("payload", pa.binary())]
     )
 
     def record(head: bytes, block: bytes) -> dict:
         fields = {k.strip(): v.strip() for k, _, v in (line.partition(":") for line in head.decode(errors="replace").split("\r\n"))}
         known = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "concurrent_to": "WARC-Concurrent-To", "target_uri": "WARC-Target-URI"}
-        return {n: fields.get(k) for n, k in known.items()} | {"headers": list(fields.items()), "block": block}
+        header, _, payload = block.partition(b"\r\n\r\n") if fields.get("Content-Type", "").startswith("application/http") else (b"", b"", block)
+        content = {"headers": list(fields.items()), "http_header": header.decode(errors="replace"), "payload": payload}
+        return {n: fields.get(k) for n, k in known.items()} | content
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, wanted, held, size, source = b"", 0, [], 0, None
@@ -119,13 +127,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return parts.mapInArrow(records, RECORD)
 
 
-def with_payload(records: DataFrame) -> DataFrame:
-    """Adds ``payload``: what follows the HTTP header in a response, and null in other records."""
-    header_end = F.instr(F.col("block").cast("string"), F.lit(END_OF_RECORD))
-    body = F.substr("block", header_end + len(END_OF_RECORD))
-    return records.withColumn("payload", F.when((F.col("record_type") == "response") & (header_end > 0), body))
-
-
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture, with its ``request``, ``response`` and ``metadata`` records nested.
 
