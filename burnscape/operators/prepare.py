@@ -68,13 +68,15 @@ def prepare(
 ) -> DataFrame:
     """Trim, classify, then drop rows with a null in any column; add ``severity_binary``.
 
-    Sentinel values such as -9999 are not nulls and stay.  Row multiplicity is
+    Sentinel values such as -9999, and NaN, are not nulls and stay.  Row multiplicity is
     kept (repeated rows stay repeated).
     """
     base = add_groups(df, lookup)
     trimmed = classify(trim_outliers(base, by, value_col))
     cols = list(complete_cols) if complete_cols is not None else trimmed.columns
-    complete = trimmed.dropna(how="any", subset=cols)
+    complete = trimmed
+    for c in cols:
+        complete = complete.where(F.col(c).isNotNull())
     return complete.withColumn("severity_binary", severity_binary(value_col))
 
 
