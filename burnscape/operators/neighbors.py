@@ -21,6 +21,8 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,10 +162,12 @@ def euclidean(xs: Sequence[str]) -> DistanceFn:
     return fn
 
 
-def spatial_neighbors(points: DataFrame, key_col: str, x: str = "x", y: str = "y", k: int = 8) -> DataFrame:
-    """The k nearest other points (Euclidean in x, y) with weight 1 / (number of neighbours)."""
-    pts = points.select(key_col, x, y)
-    nn = grid_knn(pts, [], key_col, [x, y], k, euclidean([x, y]))
+def spatial_neighbors(
+    points: DataFrame, key_col: str, x: str = "x", y: str = "y", k: int = 8, by: Sequence[str] = ()
+) -> DataFrame:
+    """The k nearest other points of the same ``by`` group (Euclidean in x, y), weight 1 / (number of neighbours)."""
+    pts = points.select(*by, key_col, x, y)
+    nn = grid_knn(pts, by, key_col, [x, y], k, euclidean([x, y]))
     nb = f"neighbor_{key_col}"
     counts = nn.groupBy(key_col).agg(F.count(F.lit(1)).alias("_m"))
     return nn.join(counts, on=key_col, how="inner").select(
@@ -281,52 +285,92 @@ def gower_knn(
     return ranked.where(F.col("rank") <= k).select(group_col, key_col, nb, "rank", "distance")
 
 
-def morans_i(values: DataFrame, edges: DataFrame, key_col: str, value_col: str, permutations: int = 999) -> DataFrame:
-    """Moran's I over weighted edges, with its randomisation-based p-value.
+# Groups of up to this many rows get drawn permutations; larger ones are near enough to normal.
+DRAWN_UP_TO = 500
+
+
+def _drawn_p(permutations: int, seed: int = 444):
+    """Permutation p-value of one small group's Moran's I, from rows that hold a value and its neighbours' places."""
+
+    def draw(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_i")
+        place = {key: i for i, key in enumerate(rows["_i"])}
+        weights = np.zeros((len(rows), len(rows)))
+        for i, (near, share) in enumerate(zip(rows["_near"], rows["_shares"])):
+            weights[i, [place[key] for key in near]] = share
+        z = rows["_z"].to_numpy()
+        rng = np.random.default_rng(seed)
+        shuffled = rng.permuted(np.tile(z, (permutations, 1)), axis=1)
+        drawn = np.einsum("pi,pi->p", shuffled @ weights, shuffled)
+        found, middle = z @ weights @ z, -(z @ z) / (len(z) - 1)
+        side = 1 if found >= middle else -1
+        extreme = int((side * drawn >= side * found - 1e-9 * (z @ z)).sum())
+        return pd.DataFrame({"_group": [rows["_group"].iloc[0]], "_drawn": [(extreme + 1) / (permutations + 1)]})
+
+    return draw
 
-    I = sum w_ij z_i z_j / sum z_i^2 (row-standardised weights, so S0 = n).
-    The p-value uses the exact mean and variance of I over all permutations of
-    the values (Cliff and Ord, randomisation assumption), computed from edge
-    aggregates S1 and S2 and the kurtosis of the values; it is the one-sided
-    tail on the side of I, reported as a permutation count would be with
-    ``permutations`` draws: (permutations * tail + 1) / (permutations + 1).
+
+def morans_i(
+    values: DataFrame, edges: DataFrame, key_col: str, value_col: str, permutations: int = 999, by: str | None = None
+) -> DataFrame:
+    """Moran's I over weighted edges per ``by`` group (or over all rows), with a permutation p-value.
+
+    I = (n / S0) sum w_ij z_i z_j / sum z_i^2.  Keys are unique over all groups and edges
+    stay within a group.  The p-value is the one-sided tail on the side of I, as a count of
+    ``permutations`` shuffles would give it.  Groups of up to ``DRAWN_UP_TO`` rows are
+    shuffled; for larger ones the tail is normal with the exact mean and variance of I over
+    all permutations (Cliff and Ord), from edge sums S1 and S2 and the values' kurtosis.
+    I and p are null for a single row and for equal values; where all rows are each
+    other's neighbours every permutation gives the same I, and p is 1.
     """
     nb = f"neighbor_{key_col}"
-    v = values.select(key_col, F.col(value_col).cast("double").alias("_v"))
-    mom = v.agg(F.count(F.lit(1)).alias("n"), F.avg("_v").alias("_mean"))
-    z = v.crossJoin(mom).select(key_col, (F.col("_v") - F.col("_mean")).alias("_z"))
-    zz = z.agg(F.sum(F.col("_z") * F.col("_z")).alias("_m2"), F.sum(F.pow(F.col("_z"), 4)).alias("_m4"))
-    zi = z.select(F.col(key_col).alias("_i"), F.col("_z").alias("_zi"))
-    zj = z.select(F.col(key_col).alias("_j"), F.col("_z").alias("_zj"))
+    group = F.col(by) if by else F.lit(0)
+    v = values.select(group.alias("_group"), F.col(key_col).alias("_i"), F.col(value_col).cast("double").alias("_v"))
+    # One row per group; stored, so that its size decides whether it is broadcast.
+    means = materialize(v.groupBy("_group").agg(F.count("*").alias("n"), F.avg("_v").alias("_mean"), (F.min("_v") == F.max("_v")).alias("_flat")), "moran-means")
+    z = v.join(means, "_group").select("_group", "_i", "n", "_flat", (F.col("_v") - F.col("_mean")).alias("_z"))
+    zz = z.groupBy("_group").agg(
+        F.first("n").alias("n"), F.first("_flat").alias("_flat"), F.sum(F.col("_z") * F.col("_z")).alias("_m2"), F.sum(F.pow(F.col("_z"), 4)).alias("_m4")
+    )
     e = edges.select(F.col(key_col).alias("_i"), F.col(nb).alias("_j"), F.col("weight").alias("_w"))
-    cross = e.join(zi, on="_i").join(zj, on="_j").agg(F.sum(F.col("_w") * F.col("_zi") * F.col("_zj")).alias("_num"), F.sum("_w").alias("_s0"))
+    zj = z.select(F.col("_i").alias("_j"), F.col("_z").alias("_zj"))
+    linked = materialize(e.join(z, "_i").join(zj, "_j"), "moran-edges")
+    cross = linked.groupBy("_group").agg(F.sum(F.col("_w") * F.col("_z") * F.col("_zj")).alias("_num"), F.sum("_w").alias("_s0"))
     # S1 = 1/2 sum (w_ij + w_ji)^2 over ordered pairs; S2 = sum_i (w_i. + w_.i)^2.
-    rev = e.select(F.col("_j").alias("_i"), F.col("_i").alias("_j"), F.col("_w").alias("_wr"))
-    sym = e.join(rev, on=["_i", "_j"], how="full_outer").select(
-        (F.coalesce(F.col("_w"), F.lit(0.0)) + F.coalesce(F.col("_wr"), F.lit(0.0))).alias("_ws")
+    both = linked.select("_group", "_i", "_j", "_w").union(linked.select("_group", F.col("_j"), F.col("_i"), "_w"))
+    s1 = (
+        both.groupBy("_group", "_i", "_j").agg(F.sum("_w").alias("_ws"))
+        .groupBy("_group").agg((F.sum(F.col("_ws") * F.col("_ws")) / 2).alias("_s1"))
+    )
+    s2 = (
+        both.groupBy("_group", "_i").agg(F.sum("_w").alias("_ws"))
+        .groupBy("_group").agg(F.sum(F.col("_ws") * F.col("_ws")).alias("_s2"))
     )
-    s1 = sym.agg((F.sum(F.col("_ws") * F.col("_ws")) / F.lit(2.0)).alias("_s1"))
-    out_w = e.groupBy(F.col("_i").alias("_k")).agg(F.sum("_w").alias("_wo"))
-    in_w = e.groupBy(F.col("_j").alias("_k")).agg(F.sum("_w").alias("_wi"))
-    s2 = out_w.join(in_w, on="_k", how="full_outer").agg(
-        F.sum(F.pow(F.coalesce(F.col("_wo"), F.lit(0.0)) + F.coalesce(F.col("_wi"), F.lit(0.0)), 2)).alias("_s2")
+    near = (
+        linked.where(F.col("n") <= DRAWN_UP_TO)
+        .groupBy("_group", "_i", "_z")
+        .agg(F.collect_list(F.struct("_j", "_w")).alias("_to"))
+        .select("_group", "_i", "_z", F.col("_to._j").alias("_near"), F.col("_to._w").alias("_shares"))
     )
-    t = mom.crossJoin(zz).crossJoin(cross).crossJoin(s1).crossJoin(s2)
-    n = F.col("n").cast("double")
-    s0 = F.col("_s0")
-    i_stat = (n / s0) * F.col("_num") / F.col("_m2")
-    b2 = n * F.col("_m4") / (F.col("_m2") * F.col("_m2"))
-    e_i = F.lit(-1.0) / (n - 1)
+    drawn = near.groupBy("_group").applyInPandas(_drawn_p(permutations), f"_group {means.schema['_group'].dataType.simpleString()}, _drawn double")
+    t = zz
+    for part in (cross, s1, s2, drawn):
+        t = t.join(part, "_group", "left")
+
+    n, s0 = F.col("n").cast("double"), F.col("_s0")
+    flat = F.col("_flat")
+    i_stat = F.when(~flat, F.try_divide(n * F.col("_num"), s0 * F.col("_m2")))
+    b2 = F.try_divide(n * F.col("_m4"), F.col("_m2") * F.col("_m2"))
+    e_i = F.try_divide(F.lit(-1.0), n - 1)
     num_a = n * ((n * n - 3 * n + 3) * F.col("_s1") - n * F.col("_s2") + 3 * s0 * s0)
     num_b = b2 * ((n * n - n) * F.col("_s1") - 2 * n * F.col("_s2") + 6 * s0 * s0)
-    e_i2 = (num_a - num_b) / ((n - 1) * (n - 2) * (n - 3) * s0 * s0)
-    var_i = e_i2 - e_i * e_i
-    z_score = (i_stat - e_i) / F.sqrt(var_i)
-    tail = upper_p(F.abs(z_score))
-    p_value = (F.lit(float(permutations)) * tail + F.lit(1.0)) / F.lit(float(permutations + 1))
+    var_i = F.try_divide(num_a - num_b, (n - 1) * (n - 2) * (n - 3) * s0 * s0) - e_i * e_i
+    tail = upper_p(F.abs(F.try_divide(i_stat - e_i, F.sqrt(F.greatest(var_i, F.lit(0.0))))))
+    normal = (F.lit(float(permutations)) * tail + 1) / F.lit(float(permutations + 1))
     return t.select(
+        *([F.col("_group").alias(by)] if by else []),
         i_stat.alias("moran_i"),
-        p_value.alias("p_value"),
+        F.when(~flat, F.coalesce("_drawn", normal)).alias("p_value"),
         F.col("n").cast("long").alias("n"),
         e_i.alias("expected"),
         var_i.alias("variance"),

@@ -3,8 +3,8 @@
 ``prepare`` is the analysis input: add fuel groups and vegetation life forms,
 trim each fire's severity outliers strictly inside its 1% and 99% quantiles,
 classify severity, then drop incomplete rows.  The per-fire quantiles are one
-row per fire and join back to the rows as a small table (broadcast at run time
-by adaptive execution).
+row per fire and are stored first, so Spark knows their size when it plans the
+join back and broadcasts them; the full rows are not shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from burnscape.functions.classes import fuel_model_group, severity_binary, severity_class
 from burnscape.operators.ranks import exact_quantiles
+from burnscape.session import materialize
 
 
 def latest_lookup(lookup: DataFrame, key: str = "value", label: str = "evt_lf", order: str = "seq") -> DataFrame:
@@ -49,7 +50,7 @@ def trim_bounds(df: DataFrame, by: str = "fire", value_col: str = "severity", lo
 
 def trim_outliers(df: DataFrame, by: str = "fire", value_col: str = "severity", low: float = 0.01, high: float = 0.99) -> DataFrame:
     """Keep rows strictly between their group's ``low`` and ``high`` quantiles."""
-    bounds = trim_bounds(df, by, value_col, low, high)
+    bounds = materialize(trim_bounds(df, by, value_col, low, high), "trim-bounds")
     v = F.col(value_col)
     kept = df.join(bounds, on=by, how="inner").where((v > F.col("_lo")) & (v < F.col("_hi")))
     return kept.select(*df.columns)

@@ -18,6 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Largest raster, in bytes of its pixels, whose tiles are sent to every executor.
+BROADCAST_BYTES = 64 << 20
+
 
 def valid_catalog(catalog: DataFrame) -> DataFrame:
     """Catalog rows with a positive size, pixel size and tile size."""
@@ -67,7 +70,7 @@ def raster_extents(catalog: DataFrame, envelope_layer: str = "severity") -> Data
     return per.unionByName(env)
 
 
-def _pixel_valid(v: Column, nodata: Column) -> Column:
+def pixel_valid(v: Column, nodata: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (nodata.isNull() | (v != nodata))
 
 
@@ -86,7 +89,7 @@ def raster_to_points(catalog: DataFrame, tiles: DataFrame, layer: str = "severit
     row = F.col("tile_row") * ts + F.floor(F.col("_pos") / ts).cast("int")
     col = F.col("tile_col") * ts + (F.col("_pos") % ts).cast("int")
     px = exploded.select("*", row.alias("row"), col.alias("col"))
-    px = px.where((F.col("row") < F.col("height")) & (F.col("col") < F.col("width")) & _pixel_valid(F.col("_v"), F.col("nodata")))
+    px = px.where((F.col("row") < F.col("height")) & (F.col("col") < F.col("width")) & pixel_valid(F.col("_v"), F.col("nodata")))
     return px.select(
         "raster_id",
         "fire",
@@ -120,7 +123,7 @@ def thin_valid_pixels(
     ncols = F.least(ts, F.col("width") - F.col("tile_col") * ts)
 
     def valid(v: Column) -> Column:
-        return _pixel_valid(v, F.col("nodata"))
+        return pixel_valid(v, F.col("nodata"))
 
     lines = t.select(
         "raster_id",
@@ -255,13 +258,45 @@ def _sample(asked: DataFrame, points: DataFrame, key_cols: Sequence[str], x_col:
     t = tiles.select(F.col("raster_id").alias("sample_raster"), "tile_row", "tile_col", "values")
     j = a.join(t, on=["sample_raster", "tile_row", "tile_col"], how="left")
     v = F.try_element_at(F.col("values"), F.col("_idx"))
-    v = F.when(_pixel_valid(v, F.col("nodata")), v)
+    v = F.when(pixel_valid(v, F.col("nodata")), v)
     vals = j.select(*key_cols, "name", v.alias("_v"))
     wide = vals.groupBy(*key_cols).pivot("name", list(names)).agg(F.first("_v", ignorenulls=True))
     out = points.select(*key_cols).join(wide, on=list(key_cols), how="left")
     return out.select(*key_cols, *[F.col(n).cast(cast).alias(n) for n in names])
 
 
+def sample_raster(
+    points: DataFrame, x_col: str, y_col: str, raster_id: str, name: str, catalog: DataFrame, tiles: DataFrame
+) -> DataFrame:
+    """``points`` with ``name``, the value of one raster's pixel at (x, y), null where it has none.
+
+    The raster's single catalog row becomes literals, so points go straight to their tile.
+    Tiles of a raster whose full size is under ``BROADCAST_BYTES`` are broadcast, and the
+    points stay where they are.
+    """
+    geo = valid_catalog(catalog).where(F.col("raster_id") == raster_id).first()
+    if geo is None:
+        return points.withColumn(name, F.lit(None).cast("double"))
+    col = F.floor((F.col(x_col) - F.lit(geo.x0)) / F.lit(geo.pixel_w))
+    row = F.floor((F.lit(geo.y0) - F.col(y_col)) / F.lit(geo.pixel_h))
+    inside = col.between(0, geo.width - 1) & row.between(0, geo.height - 1)
+    size = geo.tile_size
+    asked = points.select(
+        "*",
+        F.when(inside, F.floor(row / size)).cast("int").alias("_tile_row"),
+        F.when(inside, F.floor(col / size)).cast("int").alias("_tile_col"),
+        ((row % size) * size + col % size + 1).cast("int").alias("_at"),
+    )
+    stored = tiles.where(F.col("raster_id") == raster_id).select(
+        F.col("tile_row").alias("_tile_row"), F.col("tile_col").alias("_tile_col"), F.col("values").alias("_values")
+    )
+    if geo.width * geo.height * 8 <= BROADCAST_BYTES:
+        stored = F.broadcast(stored)
+    value = F.try_element_at("_values", F.col("_at"))
+    found = F.when(pixel_valid(value, F.lit(geo.nodata)), value).alias(name)
+    return asked.join(stored, ["_tile_row", "_tile_col"], "left").select(*points.columns, found)
+
+
 def sample_layers(
     points: DataFrame,
     key_cols: Sequence[str],

@@ -13,7 +13,7 @@ per-fire loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnscape.functions.classes import fuel_model_group
@@ -54,11 +54,21 @@ def make_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.select("raster_id", "fire", "ix", "iy", "cell_xmin", "cell_ymin", "cell_xmax", "cell_ymax", "cx", "cy")
 
 
+def _name_fields() -> Column:
+    base = F.regexp_replace(F.substring_index(F.col("path"), "/", -1), r"_rdnbr\.tif$", "")
+    return F.split(base, "_")
+
+
+def ignition_date() -> Column:
+    """The eight digits at the end of the file name's fire id, as text."""
+    fire_id = F.try_element_at(F.filter(_name_fields(), lambda f: f.startswith("ca")), F.lit(1))
+    return F.when(F.length(fire_id) >= 8, F.substring(fire_id, -8, 8))
+
+
 def fire_months(catalog: DataFrame) -> DataFrame:
     """Ignition, pre-fire and post-fire months of each severity raster from its file name."""
     sev = catalog.where(F.col("layer") == F.lit("severity"))
-    base = F.regexp_replace(F.substring_index(F.col("path"), "/", -1), r"_rdnbr\.tif$", "")
-    fields = F.split(base, "_")
+    fields = _name_fields()
     n = F.size(fields)
 
     def month(date):
@@ -66,9 +76,7 @@ def fire_months(catalog: DataFrame) -> DataFrame:
 
     pre = F.when(n >= 2, F.element_at(fields, -2))
     post = F.when(n >= 1, F.element_at(fields, -1))
-    ca = F.try_element_at(F.filter(fields, lambda f: f.startswith("ca")), F.lit(1))
-    ign = F.when(F.length(ca) >= 8, F.substring(ca, -8, 8))
-    out = sev.select("raster_id", "fire", month(ign).alias("ignition_month"), month(pre).alias("prefire_month"), month(post).alias("postfire_month"))
+    out = sev.select("raster_id", "fire", month(ignition_date()).alias("ignition_month"), month(pre).alias("prefire_month"), month(post).alias("postfire_month"))
     return out.withColumn("fire_month", F.col("prefire_month"))
 
 

@@ -22,8 +22,11 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burnscape.operators import density, embedding, forests, sampling, stats, summaries
+from burnscape.operators import density, embedding, evaluate, forests, sampling, stats, summaries
 from burnscape.operators.ranks import exact_quantiles
+from burnscape.operators.evaluate import within_budget
+from burnscape.plans.observations import stored_new_fires
+from burnscape.plans.risk import risk_model_new_fires
 from burnscape.plans.spatial import GOWER_CATEGORICAL, GOWER_NUMERIC, regime_features, stored_gower_graph
 from burnscape.session import materialize
 from burnscape.sources import tables
@@ -39,50 +42,11 @@ CLASSIFIER_FEATURES_PER_SPLIT = "3"
 TUNING_SUBSETS = ["2", "5", "9"]
 TUNING_TREES = 100
 
-# Regime profile: medians of five variables, shares of six fuel groups and eight life forms.
 PROFILE_MEDIANS = ["elevation_m", "vpdmax", "canopy_cover", "slope_deg", "severity"]
-PROFILE_FUELS = {
-    "fuel_grass": "Grass",
-    "fuel_shrub": "Shrub",
-    "fuel_timberunderstory": "Timber-Understory",
-    "fuel_timberlitter": "Timber Litter",
-    "fuel_grassshrub": "Grass-Shrub",
-    "fuel_nonburn": "Non-Burnable",
-}
-PROFILE_LIFE_FORMS = {
-    "veg_tree": "Tree",
-    "veg_shrub": "Shrub",
-    "veg_developed": "Developed",
-    "veg_herb": "Herb",
-    "veg_sparse": "Sparse",
-    "veg_water": "Water",
-    "veg_ag": "Agriculture",
-    "veg_barren": "Barren",
-}
-
-# Report rows: profile column, display name, in display order.  Point counts,
-# severity and the barren share are profiled but not shown in the report.
-REPORT_ROWS = [
-    ("vpdmax", "VPD"),
-    ("elevation_m", "Elevation"),
-    ("slope_deg", "Slope"),
-    ("canopy_cover", "Canopy Cover"),
-    ("fuel_grass", "Fuel: Grass"),
-    ("fuel_shrub", "Fuel: Shrub"),
-    ("fuel_timberunderstory", "Fuel: Timber-Understory"),
-    ("fuel_timberlitter", "Fuel: Timber-Litter"),
-    ("fuel_grassshrub", "Fuel: Grass-Shrub"),
-    ("fuel_nonburn", "Fuel: Non-Burnable"),
-    ("veg_shrub", "Veg: Shrub"),
-    ("veg_tree", "Veg: Tree"),
-    ("veg_developed", "Veg: Developed"),
-    ("veg_herb", "Veg: Herb"),
-    ("veg_sparse", "Veg: Sparse"),
-    ("veg_water", "Veg: Water"),
-    ("veg_ag", "Veg: Agriculture"),
-]
+PROFILE_SHARES = {"fuel": "fuel_model_group", "vegetation": "vegetation_type_group"}
 
 _STORED: dict[tuple[str, str, str], DataFrame] = {}
+_CLASSIFIERS: dict[tuple[str, str], tuple[forests.Ensemble, DataFrame]] = {}
 
 
 def _once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
@@ -148,29 +112,46 @@ def _keys(by: str | Sequence[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
+def group_medians(rows: DataFrame, by: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """(by..., variable, value): exact median of each variable per group."""
+    stacked = F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value")) for v in variables]))
+    long = rows.select(*by, stacked.alias("m")).select(*by, "m.*")
+    return exact_quantiles(long, "value", [0.5], names=["value"], by=[*by, "variable"]).select(*by, "variable", "value")
+
+
 def profile(regimes: DataFrame, by: str | Sequence[str] = "cluster") -> DataFrame:
-    """Per group: n, exact medians of five variables, shares of six fuel groups and eight life forms."""
+    """Per group, its size n and one row per (family, category) with a value.
+
+    Family 'median' holds the medians of five variables.  The families 'fuel' and
+    'vegetation' hold the share of each category that occurs anywhere in the rows, zero
+    where the group has none.
+    """
     keys = _keys(by)
-    long = regimes.select(
-        *keys,
-        F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value")) for v in PROFILE_MEDIANS])).alias("_m"),
-    ).select(*keys, "_m.variable", "_m.value")
-    med = exact_quantiles(long, "value", [0.5], names=["median"], by=[*keys, "variable"])
-    med_wide = med.groupBy(*keys).pivot("variable", PROFILE_MEDIANS).agg(F.first("median"))
-    shares = regimes.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg((F.col("fuel_model_group") == F.lit(v)).cast("double")).alias(k) for k, v in PROFILE_FUELS.items()],
-        *[F.avg((F.col("vegetation_type_group") == F.lit(v)).cast("double")).alias(k) for k, v in PROFILE_LIFE_FORMS.items()],
-    )
-    out = shares.join(med_wide, on=keys, how="left")
-    return out.select(*keys, "n", *PROFILE_MEDIANS, *PROFILE_FUELS, *PROFILE_LIFE_FORMS)
+    sizes = regimes.groupBy(*keys).agg(F.count("*").alias("n"))
+    parts = group_medians(regimes, keys, PROFILE_MEDIANS).select(*keys, F.lit("median").alias("family"), F.col("variable").alias("category"), "value")
+    kinds = F.explode(F.array(*[F.struct(F.lit(f).alias("family"), F.col(c).alias("category")) for f, c in PROFILE_SHARES.items()]))
+    counts = regimes.select(*keys, kinds.alias("k")).select(*keys, "k.*").groupBy(*keys, "family", "category").agg(F.count("*").alias("_rows"))
+    # One row per group and category name, both of which are few.
+    every = sizes.crossJoin(counts.select("family", "category").distinct())
+    share = F.coalesce(F.col("_rows"), F.lit(0)) / F.col("n")
+    shares = every.join(counts, [*keys, "family", "category"], "left").select(*keys, "family", "category", share.alias("value"))
+    return sizes.join(parts.unionByName(shares), keys).select(*keys, "n", "family", "category", "value")
 
 
 def regime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per regime number (pooled over fires): count, medians, fuel and life-form shares."""
+    """Per regime number (pooled over fires): count, medians, fuel and life-form shares, in long form."""
     return profile(discover_regimes(spark, data_dir), "cluster")
 
 
+def regime_summary_by_fire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, share and median climate, canopy and elevation of each fire's own regimes."""
+    cells = discover_regimes(spark, data_dir)
+    sizes = cells.groupBy("fire", "cluster").agg(F.count("*").alias("n"))
+    medians = group_medians(cells, ["fire", "cluster"], GOWER_NUMERIC).groupBy("fire", "cluster").pivot("variable", GOWER_NUMERIC).agg(F.first("value"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("fire"))
+    return sizes.withColumn("share", share).join(medians, ["fire", "cluster"]).select("fire", "cluster", "n", "share", *GOWER_NUMERIC)
+
+
 def regime_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity quartiles, whiskers and outliers per fire and regime."""
     return summaries.boxplot_stats(discover_regimes(spark, data_dir), "severity", ["fire", "cluster"])
@@ -207,14 +188,21 @@ def recommend_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report(prof: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """Long report: (cluster, variable, position, value rounded to 2, scaled 0..1 per variable, treatments, family)."""
-    stack = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("position"), F.lit(label).alias("variable"), F.round(F.col(col).cast("double"), 2).alias("value")) for i, (col, label) in enumerate(REPORT_ROWS)])
+    """The profile for readers: labelled, rounded to 2, scaled 0..1 per variable, with treatments.
+
+    ``position`` orders the variables: medians first, then each family's categories by
+    their mean share, largest first.
+    """
+    median = F.col("family") == "median"
+    long = prof.withColumn("value", F.round("value", 2)).withColumn(
+        "variable", F.when(median, F.translate("category", "_", " ")).otherwise(F.concat_ws(": ", "family", "category"))
     )
-    long = prof.select("cluster", stack.alias("_r")).select("cluster", "_r.position", "_r.variable", "_r.value")
-    rng = long.groupBy("variable").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    per_variable = long.groupBy("variable", "family").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"), F.avg("value").alias("_mean"))
+    # One row per variable, a few dozen at most.
+    order = Window.orderBy((F.col("family") != "median"), "family", F.when(F.col("family") != "median", -F.col("_mean")), "variable")
+    per_variable = per_variable.withColumn("position", F.row_number().over(order)).drop("family")
     scaled = F.try_divide(F.col("value") - F.col("_lo"), F.col("_hi") - F.col("_lo"))
-    out = long.join(rng, on="variable").withColumn("scaled", scaled)
+    out = long.drop("family").join(per_variable, "variable").withColumn("scaled", scaled)
     out = out.join(treatments_by_regime(recommendations), on="cluster", how="left")
     return out.select("cluster", "position", "variable", "value", "scaled", "treatments", "family")
 
@@ -269,10 +257,36 @@ def _fit_and_test(rows: DataFrame, features_per_split: str, trees: int, weight_c
     return model, test
 
 
+def fitted_regime_classifier(spark: SparkSession, data_dir: str) -> tuple[forests.Ensemble, DataFrame]:
+    """The regime forest (500 trees, 3 features per split) of 80% of cells, and the rest with its predictions."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _CLASSIFIERS:
+        _CLASSIFIERS[key] = _fit_and_test(classifier_rows(spark, data_dir), CLASSIFIER_FEATURES_PER_SPLIT, CLASSIFIER_TREES)
+    return _CLASSIFIERS[key]
+
+
 def fit_regime_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regime forest (500 trees, 3 features per split) on 80% of cells; confusion and recall on the rest."""
-    _, test = _fit_and_test(classifier_rows(spark, data_dir), CLASSIFIER_FEATURES_PER_SPLIT, CLASSIFIER_TREES)
-    return confusion(test)
+    """Confusion counts and recall of the regime forest on the held-out 20% of cells."""
+    return confusion(fitted_regime_classifier(spark, data_dir)[1])
+
+
+def regime_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean decrease in impurity of the regime forest's nine predictors, summing to one, ranked."""
+    model, _ = fitted_regime_classifier(spark, data_dir)
+    return evaluate.rank_desc(spark.createDataFrame(model.importances(), "feature string, importance double"), "importance", "feature")
+
+
+def treatment_plan_new_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to treat held-out fires within the actual budget, and the treatments for each place's predicted regime.
+
+    One row per chosen pixel and recommendation; a pixel whose regime has none keeps one row.
+    """
+    scored = within_budget(risk_model_new_fires(spark, data_dir), "pred_prob", "pixel_id").where("selected")
+    pixels = stored_new_fires(spark, data_dir).select("pixel_id", *CLASSIFIER_NUMERIC, *CLASSIFIER_CATEGORICAL)
+    chosen = materialize(scored.select("fire", "pixel_id", "pred_prob").join(pixels, "pixel_id"), "plan-pixels")
+    placed = fitted_regime_classifier(spark, data_dir)[0].predictions(chosen).withColumn("cluster", F.col("prediction").cast("int"))
+    advice = tables.regime_treatments(spark, data_dir).select("cluster", "position", "treatment", "family").distinct()
+    return placed.join(advice, "cluster", "left").select("fire", "pixel_id", "pred_prob", "cluster", "position", "treatment", "family")
 
 
 def fit_balanced_regime_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,15 +336,8 @@ def tune_regime_classifier(spark: SparkSession, data_dir: str, folds: int = 5) -
 
 
 def composition_long(prof: DataFrame) -> DataFrame:
-    """Fuel and life-form shares of each regime in long form, categories ranked within their family.
-
-    ``family`` is 'fuel' or 'veg'.  ``category_rank`` orders the categories of
-    a family by their mean share over all regimes, largest first (ties by
-    name), the order in which the composition chart lists them.
-    """
-    items = [("fuel", label, col) for col, label in PROFILE_FUELS.items()] + [("veg", label, col) for col, label in PROFILE_LIFE_FORMS.items()]
-    stack = F.explode(F.array(*[F.struct(F.lit(f).alias("family"), F.lit(lbl).alias("category"), F.col(c).cast("double").alias("share")) for f, lbl, c in items]))
-    long = prof.select("cluster", stack.alias("_s")).select("cluster", "_s.family", "_s.category", "_s.share")
+    """The profile's shares, with the categories of a family ranked by their mean share over all regimes (ties by name)."""
+    long = prof.where("family != 'median'").select("cluster", "family", "category", F.col("value").alias("share"))
     means = long.groupBy("family", "category").agg(F.avg("share").alias("_mean"))
     order = Window.partitionBy("family").orderBy(F.col("_mean").desc(), F.col("category"))
     ranked = means.withColumn("category_rank", F.row_number().over(order).cast("int")).drop("_mean")

@@ -54,6 +54,15 @@ def morans_i(spark: SparkSession, data_dir: str, permutations: int = 999) -> Dat
     return result.select("moran_i", "p_value", "n")
 
 
+def morans_i_by_fire(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Moran's I of severity within each held-out fire, over each pixel's 8 nearest pixels of the same fire."""
+    finite = [~F.isnan(c) & (F.abs(c) < float("inf")) for c in ("x", "y", "severity")]
+    pixels = tables.fire_pixels(spark, data_dir).where(finite[0] & finite[1] & finite[2] & (F.col("severity") != -9999))
+    pixels = materialize(pixels.select("fire", "pixel_id", "x", "y", "severity"), "moran-pixels")
+    edges = neighbors.spatial_neighbors(pixels.drop("severity"), "pixel_id", "x", "y", k=k, by=["fire"])
+    return neighbors.morans_i(pixels, edges, "pixel_id", "severity", by="fire").select("fire", "n", "moran_i", "p_value")
+
+
 def regime_features(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
     """Prepared distinct cells with the five regime variables complete, in fires of at least ``min_rows``.
 

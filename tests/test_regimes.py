@@ -24,33 +24,38 @@ def test_treatments_ordered_and_deduplicated(spark):
     assert out[2].family == "Grass"
 
 
+def _regimes(spark):
+    rows = [
+        # cluster, fuel, life form, then the five profiled numbers
+        (1, "Grass", "Tree", 20.0), (1, "Grass", "Tree", 22.0), (1, "Shrub", "Herb", 30.0), (1, "Grass", "Tree", 24.0),
+        (2, "Shrub", "Tree", 40.0), (2, "Grass", "Tree", 50.0), (3, "Shrub", "Tree", 67.0),
+    ]
+    numbers = [c for c in regimes.PROFILE_MEDIANS if c != "vpdmax"]
+    schema = "cluster int, fuel_model_group string, vegetation_type_group string, vpdmax double, " + ", ".join(f"{c} double" for c in numbers)
+    return spark.createDataFrame([(*r, *[100.0] * len(numbers)) for r in rows], schema)
+
+
+def test_profile_has_medians_and_shares_with_zeros(spark):
+    out = {(r.cluster, r.family, r.category): (r.n, r.value) for r in regimes.profile(_regimes(spark)).collect()}
+    assert len(out) == 3 * (len(regimes.PROFILE_MEDIANS) + 4)
+    assert out[1, "median", "vpdmax"] == (4, 23.0)
+    assert out[1, "fuel", "Grass"] == (4, 0.75)
+    assert out[2, "vegetation", "Herb"] == (2, 0.0)
+
+
 def test_report_scales_each_variable(spark):
-    cols = ["cluster", "n", *regimes.PROFILE_MEDIANS, *regimes.PROFILE_FUELS, *regimes.PROFILE_LIFE_FORMS]
-    base = {c: 0.0 for c in cols}
-    rows = []
-    for cl, vpd in [(1, 20.0), (2, 30.0), (3, 40.0)]:
-        r = dict(base, cluster=cl, n=10, vpdmax=vpd, elevation_m=1000.0)
-        rows.append(tuple(r[c] if c not in ("cluster", "n") else int(r[c]) for c in cols))
-    schema = ", ".join(f"{c} {'int' if c in ('cluster', 'n') else 'double'}" for c in cols)
-    prof = spark.createDataFrame(rows, schema)
     rec = spark.createDataFrame([(1, "thin", "Forest", 1)], "cluster int, treatment string, family string, position int")
-    out = regimes.report(prof, rec).toPandas()
-    vpd = out[out.variable == "VPD"].set_index("cluster")
-    assert vpd.scaled.to_dict() == {1: 0.0, 2: 0.5, 3: 1.0}
-    assert out[out.variable == "Elevation"].scaled.isna().all()
-    assert len(out) == 3 * len(regimes.REPORT_ROWS)
+    out = regimes.report(regimes.profile(_regimes(spark)), rec).toPandas()
+    vpd = out[out.variable == "vpdmax"].set_index("cluster")
+    assert vpd.scaled.to_dict() == pytest.approx({1: 0.0, 2: 0.5, 3: 1.0})
+    assert out[out.variable == "elevation m"].scaled.isna().all()
+    assert set(out[out.cluster == 1].family) == {"Forest"}
+    places = out.drop_duplicates("variable").set_index("variable").position
+    assert sorted(places) == list(range(1, 10)) and places["fuel: Shrub"] < places["fuel: Grass"]
 
 
 def test_composition_ranks_categories_within_family(spark):
-    cols = ["cluster", "n", *regimes.PROFILE_MEDIANS, *regimes.PROFILE_FUELS, *regimes.PROFILE_LIFE_FORMS]
-    rows = []
-    for cl, grass, shrub in [(1, 0.6, 0.1), (2, 0.2, 0.3)]:
-        r = {c: 0.0 for c in cols}
-        r.update(cluster=cl, n=5, fuel_grass=grass, fuel_shrub=shrub, veg_tree=0.5)
-        rows.append(tuple(int(r[c]) if c in ("cluster", "n") else float(r[c]) for c in cols))
-    schema = ", ".join(f"{c} {'int' if c in ('cluster', 'n') else 'double'}" for c in cols)
-    out = regimes.composition_long(spark.createDataFrame(rows, schema)).toPandas()
-    assert len(out) == 2 * (len(regimes.PROFILE_FUELS) + len(regimes.PROFILE_LIFE_FORMS))
-    fuel = out[out.family == "fuel"].drop_duplicates("category").set_index("category").category_rank
-    assert fuel["Grass"] == 1 and fuel["Shrub"] == 2
-    assert out[(out.family == "veg") & (out.category == "Tree")].category_rank.iloc[0] == 1
+    out = regimes.composition_long(regimes.profile(_regimes(spark))).toPandas()
+    assert len(out) == 3 * 4
+    ranks = out.drop_duplicates(["family", "category"]).set_index("category").category_rank.to_dict()
+    assert ranks == {"Shrub": 1, "Grass": 2, "Tree": 1, "Herb": 2}
