@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from burnscape.llm import components, near_duplicates, quality, toxicity, warc
+from burnscape.llm import near_duplicates, quality, toxicity, warc
+from burnscape.operators import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, document int"
 
