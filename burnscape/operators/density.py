@@ -6,15 +6,15 @@ how dense regions merge, keep only branches holding at least ``min_size``
 points, and select the branches with the largest excess of mass.  Points in no
 selected branch are noise, labelled 0.
 
-Scale.  Density is estimated on a grid per group (g x g cells over the
-group's extent, counts smoothed over each cell's 3 x 3 neighbourhood).  The
-grid is sized from the ratio of group size to minimum cluster size, g =
-ceil(3 sqrt(n / min_size)) between 8 and ``grid``, so a cluster of the minimum
-size covers a few cells whatever n is.  Spark bins and counts the points and joins the labels back by
-cell; only the per-group table of occupied cells -- at most ``grid``^2 rows,
-whatever the number of points -- goes through the Python merge-tree step in
-``applyInPandas``.  A group holding a third of all rows therefore costs one
-task of at most ``grid``^2 cells.
+Scale.  Points are counted on a grid of ``grid`` x ``grid`` cells per group.
+The grid spans the middle 98% of the points in each direction and a margin;
+points further out count in the border cells, so outliers do not coarsen it.
+A cell's density is that of the smallest square around it that holds a quarter
+of a minimum-size cluster, so dense and sparse regions are each resolved at their
+own width.  Spark bins and counts the points and joins the labels back by cell;
+only the per-group table of occupied cells -- at most ``grid``^2 rows, whatever
+the number of points -- goes through the Python merge-tree step in
+``applyInPandas``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRID = 128
+# Room around the middle 98% of the points, as a share of their span.
+MARGIN = 0.1
+# Least density inside a cluster, as a share of the density around its median point.
+RIM = 0.02
 
 
 def _find(parent: list[int], a: int) -> int:
@@ -34,15 +38,37 @@ def _find(parent: list[int], a: int) -> int:
     return a
 
 
+def cell_densities(dense: np.ndarray, k: float) -> np.ndarray:
+    """Points per cell of the smallest square centred on each cell that holds ``k`` points."""
+    grid = len(dense)
+    sums = np.zeros((grid + 1, grid + 1))
+    sums[1:, 1:] = dense.cumsum(0).cumsum(1)
+    at = np.arange(grid)
+    area = np.full(dense.shape, np.inf)
+    held, size = np.zeros(dense.shape), 0.0
+    for r in range(grid):
+        lo, hi = np.maximum(at - r, 0), np.minimum(at + r + 1, grid)
+        inside = sums[np.ix_(hi, hi)] - sums[np.ix_(lo, hi)] - sums[np.ix_(hi, lo)] + sums[np.ix_(lo, lo)]
+        reached = np.isinf(area) & (inside >= k)
+        # The square's edge lies between two whole radii, by the share of points still needed.
+        share = (k - held[reached]) / (inside[reached] - held[reached])
+        area[reached] = size + share * ((2 * r + 1) ** 2 - size)
+        if not np.isinf(area).any():
+            break
+        held, size = inside, float((2 * r + 1) ** 2)
+    return k / area
+
+
 def label_cells(gx: np.ndarray, gy: np.ndarray, count: np.ndarray, min_size: int, grid: int = GRID) -> np.ndarray:
     """Cluster label (0 = noise, then 1..K by decreasing size) of every occupied cell."""
+    dense = np.zeros((grid, grid))
+    dense[gy, gx] = count
+    occupied = gy.astype(np.int64) * grid + gx
+    lam = cell_densities(dense, min(max(min_size / 4, 2.0), dense.sum())).ravel()
+    # Empty cells take part: they are the valleys through which regions meet.
+    count = dense.ravel()
     n_cells = len(count)
-    dense = np.zeros((grid + 2, grid + 2))
-    dense[gy + 1, gx + 1] = count
-    smooth = sum(dense[1 + dy : grid + 1 + dy, 1 + dx : grid + 1 + dx] for dy in (-1, 0, 1) for dx in (-1, 0, 1))
-    lam = smooth[gy, gx].astype(float)
-    order = sorted(range(n_cells), key=lambda c: (-lam[c], gy[c], gx[c]))
-    where = {(int(gy[c]), int(gx[c])): c for c in range(n_cells)}
+    order = np.lexsort((np.arange(n_cells), -lam)).tolist()
 
     # Merge tree: leaves 0..n_cells-1 are cells, internal nodes are merges at a density level.
     left: list[int] = [-1] * n_cells
@@ -54,10 +80,11 @@ def label_cells(gx: np.ndarray, gy: np.ndarray, count: np.ndarray, min_size: int
     added = np.zeros(n_cells, dtype=bool)
     for c in order:
         added[c] = True
-        for dy in (-1, 0, 1):
-            for dx in (-1, 0, 1):
-                o = where.get((int(gy[c]) + dy, int(gx[c]) + dx))
-                if o is None or o == c or not added[o]:
+        row, col = divmod(c, grid)
+        for y in range(max(row - 1, 0), min(row + 2, grid)):
+            for x in range(max(col - 1, 0), min(col + 2, grid)):
+                o = y * grid + x
+                if o == c or not added[o]:
                     continue
                 rc, ro = _find(uf, c), _find(uf, o)
                 if rc == ro:
@@ -156,13 +183,19 @@ def label_cells(gx: np.ndarray, gy: np.ndarray, count: np.ndarray, min_size: int
         return -1
 
     raw = np.array([chosen(int(c)) for c in cell_cluster], dtype=np.int64)
+    for r in set(raw[occupied].tolist()) - {-1}:
+        # Stray points around a cluster are noise, not its rim.
+        inside = np.flatnonzero(raw == r)
+        by_density = inside[np.argsort(lam[inside])]
+        middle = np.searchsorted(count[by_density].cumsum(), count[inside].sum() / 2)
+        raw[inside[lam[inside] < RIM * lam[by_density[middle]]]] = -1
     sizes: dict[int, float] = {}
     for r, m in zip(raw, count):
-        if r >= 0:
+        if r >= 0 and m > 0:
             sizes[int(r)] = sizes.get(int(r), 0.0) + float(m)
     ranking = sorted(sizes, key=lambda r: (-sizes[r], r))
     names = {r: i + 1 for i, r in enumerate(ranking)}
-    return np.array([names.get(int(r), 0) for r in raw], dtype=np.int64)
+    return np.array([names.get(int(r), 0) for r in raw[occupied]], dtype=np.int64)
 
 
 def density_clusters(
@@ -176,34 +209,31 @@ def density_clusters(
     grid: int = GRID,
 ) -> DataFrame:
     """(group, key, cluster) with minimum cluster size max(min_points, floor(min_fraction * n))."""
+    ends = [0.01, 0.99]
     ext = points.groupBy(group_col).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min(x_col).alias("_x0"),
-        F.max(x_col).alias("_x1"),
-        F.min(y_col).alias("_y0"),
-        F.max(y_col).alias("_y1"),
+        F.percentile_approx(x_col, ends, 1000).alias("_x"),
+        F.percentile_approx(y_col, ends, 1000).alias("_y"),
     )
 
-    def cell(v: str, lo: str, hi: str):
-        span = F.col(hi) - F.col(lo)
-        rel = F.when(span > 0, (F.col(v) - F.col(lo)) / span).otherwise(F.lit(0.0))
-        return F.least(F.floor(rel * F.col("_g")).cast("int"), F.col("_g") - 1)
+    def cell(v: str, q: str):
+        lo, span = F.col(q)[0], F.col(q)[1] - F.col(q)[0]
+        rel = F.when(span > 0, ((F.col(v) - lo) / span + MARGIN) / (1 + 2 * MARGIN)).otherwise(F.lit(0.5))
+        return F.floor(F.greatest(F.lit(0.0), F.least(rel, F.lit(1.0))) * (grid - 1)).cast("int")
 
     m = F.greatest(F.lit(min_points), F.floor(F.col("_n") * F.lit(min_fraction)).cast("int"))
-    g = F.least(F.lit(grid), F.greatest(F.lit(8), F.ceil(F.lit(3.0) * F.sqrt(F.col("_n") / m)).cast("int")))
-    ext = ext.withColumn("_m", m).withColumn("_g", g)
+    ext = ext.withColumn("_m", m)
     binned = points.join(ext, on=group_col, how="inner").select(
         group_col,
         key_col,
-        cell(x_col, "_x0", "_x1").alias("_gx"),
-        cell(y_col, "_y0", "_y1").alias("_gy"),
+        cell(x_col, "_x").alias("_gx"),
+        cell(y_col, "_y").alias("_gy"),
         F.col("_m"),
-        F.col("_g"),
     )
-    counts = binned.groupBy(group_col, "_gx", "_gy").agg(F.count(F.lit(1)).alias("_c"), F.first("_m").alias("_m"), F.first("_g").alias("_g"))
+    counts = binned.groupBy(group_col, "_gx", "_gy").agg(F.count(F.lit(1)).alias("_c"), F.first("_m").alias("_m"))
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        labels = label_cells(pdf["_gx"].to_numpy(), pdf["_gy"].to_numpy(), pdf["_c"].to_numpy(), int(pdf["_m"].iloc[0]), int(pdf["_g"].iloc[0]))
+        labels = label_cells(pdf["_gx"].to_numpy(), pdf["_gy"].to_numpy(), pdf["_c"].to_numpy(), int(pdf["_m"].iloc[0]), grid)
         return pd.DataFrame({group_col: pdf[group_col].to_numpy(), "_gx": pdf["_gx"].to_numpy(), "_gy": pdf["_gy"].to_numpy(), "cluster": labels.astype("int32")})
 
     schema = f"{group_col} string, _gx int, _gy int, cluster int"

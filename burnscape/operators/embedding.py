@@ -10,7 +10,10 @@ The method follows uniform manifold approximation (McInnes, Healy and Melville,
    stays in the JVM.
 2. Symmetric graph.  w = a + b - a*b over the two directions of an edge, by one
    aggregation on the unordered pair.
-3. Layout.  Every epoch is one synchronous gradient step for all points: the
+3. Start.  The given positions are averaged over the graph's neighbours in
+   ``smoothing`` rounds and then scaled to equal spread per group, which puts
+   connected points next to each other before any force acts.
+4. Layout.  Every epoch is one synchronous gradient step for all points: the
    attraction of the point's graph neighbours (weighted mean) and the
    repulsion of ``negatives`` points drawn by hashing (epoch, point) into the
    group's dense point numbers.  Points are joined to their partners' current
@@ -37,6 +40,9 @@ from burnscape.session import materialize
 CURVE_A = 1.577
 CURVE_B = 0.8951
 BISECTION_STEPS = 64
+# Standard deviation of the start positions on both axes, and averaging rounds between two stored tables.
+START_SPREAD = 10.0 / 3.0
+ROUNDS_PER_TABLE = 5
 
 
 def _bisect_sigma(dists: Column, rho: Column, target: Column) -> Column:
@@ -100,13 +106,51 @@ def _clip(c: Column, limit: float = 4.0) -> Column:
     return F.least(F.greatest(c, F.lit(-limit)), F.lit(limit))
 
 
+def _smooth(pos: DataFrame, graph: DataFrame, group_col: str, rounds: int) -> DataFrame:
+    """Move every point halfway to the weighted mean of its neighbours, ``rounds`` times."""
+    own = graph.groupBy(group_col, "i").agg(F.sum("w").alias("w"))
+    # A point's edge to itself weighs as much as all others together; a point without edges stays.
+    loops = pos.select(group_col, F.col("idx").alias("i")).join(own, [group_col, "i"], "left").select(
+        group_col, "i", F.col("i").alias("j"), F.coalesce("w", F.lit(1.0)).alias("w")
+    )
+    walk = materialize(graph.unionByName(loops), "embed-walk")
+    sizes = pos.select(group_col, "idx", "n")
+    for r in range(1, rounds + 1):
+        moved = walk.join(pos.select(group_col, F.col("idx").alias("j"), "px", "py"), [group_col, "j"])
+        mean = [(F.sum(F.col("w") * F.col(c)) / F.sum("w")).alias(c) for c in ("px", "py")]
+        pos = moved.groupBy(group_col, F.col("i").alias("idx")).agg(*mean)
+        if r % ROUNDS_PER_TABLE == 0 or r == rounds:
+            pos = materialize(pos, "embed-start")
+    return pos.join(sizes, [group_col, "idx"])
+
+
+def _spread_evenly(pos: DataFrame, group_col: str) -> DataFrame:
+    """Per group, centred and uncorrelated axes of equal spread; an axis without spread becomes zero."""
+    stats = pos.groupBy(group_col).agg(
+        F.avg("px").alias("_mx"), F.avg("py").alias("_my"),
+        F.var_pop("px").alias("_vx"), F.var_pop("py").alias("_vy"), F.covar_pop("px", "py").alias("_c"),
+    )
+    slope = F.coalesce(F.try_divide("_c", "_vx"), F.lit(0.0))
+    x = F.col("px") - F.col("_mx")
+    y = F.col("py") - F.col("_my") - slope * x
+    rest = F.sqrt(F.greatest(F.col("_vy") - slope * F.col("_c"), F.lit(0.0)))
+
+    def scaled(v: Column, sd: Column) -> Column:
+        return F.coalesce(F.try_divide(v, sd), F.lit(0.0)) * F.lit(START_SPREAD)
+
+    return pos.join(stats, group_col).select(
+        group_col, "idx", "n", scaled(x, F.sqrt("_vx")).alias("px"), scaled(y, rest).alias("py")
+    )
+
+
 def layout(
     knn: DataFrame,
     init: DataFrame,
     group_col: str,
     key_col: str,
     nb_col: str,
-    epochs: int = 30,
+    epochs: int = 40,
+    smoothing: int = 20,
     negatives: int = 5,
     step: float = 0.25,
     seed: int = 444,
@@ -136,6 +180,8 @@ def layout(
         ),
         "embed-graph",
     )
+    if smoothing:
+        pos = materialize(_spread_evenly(_smooth(pos, graph, group_col, smoothing), group_col), "embed-pos")
     a, b = CURVE_A, CURVE_B
     for epoch in range(epochs):
         alpha = float(step) * (1.0 - epoch / epochs)

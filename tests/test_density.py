@@ -42,3 +42,12 @@ def test_density_clusters_per_group(spark):
     second = a[(a.k >= 300) & (a.k < 500)].cluster.mode().iloc[0]
     assert first != 0 and second != 0 and first != second
     assert set(a.cluster.unique()) - {0} == {1, 2}
+
+
+def test_one_far_outlier_changes_no_label(spark):
+    rows = [("a", i, float(x), float(y)) for i, (x, y) in enumerate(_planted())]
+    schema = "g string, k long, x double, y double"
+    plain = density.density_clusters(spark.createDataFrame(rows, schema), "g", "k", "x", "y").toPandas().set_index("k").cluster
+    far = density.density_clusters(spark.createDataFrame([*rows, ("a", 9999, 1e6, -1e6)], schema), "g", "k", "x", "y").toPandas().set_index("k").cluster
+    assert far[9999] == 0
+    assert (far[plain.index] == plain).mean() > 0.98
