@@ -47,12 +47,13 @@ def cumulative_below(
     value_col: str,
     by: Sequence[str] | str | None = None,
     count_col: str = "t",
-    buckets: int = 64,
+    buckets: int | None = None,
     extra_sums: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``below`` (rows of the group with a smaller value) and ``n`` (group size).
 
-    ``counts`` holds one row per (by..., value).  For every column ``c`` in
+    ``counts`` holds one row per (by..., value).  A group is cut into as many buckets as the
+    session has shuffle partitions, 64 at least.  For every column ``c`` in
     ``extra_sums`` the same running sum is added as ``below_c`` with the group
     total ``total_c`` (for example positives and negatives of a score).
     Output keeps the input columns.
@@ -63,9 +64,10 @@ def cumulative_below(
     if not keys:
         grouped = counts.withColumn(_GROUP, F.lit(0))
         gk = [_GROUP]
+    buckets = buckets or max(64, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = grouped.groupBy(*gk).agg(
-        F.percentile_approx(F.col(value_col).cast("double"), probs, 1000).alias("_bounds")
+        F.percentile_approx(F.col(value_col).cast("double"), probs, max(1000, 4 * buckets)).alias("_bounds")
     )
     with_bucket = grouped.join(bounds, on=gk, how="left").withColumn(
         "_b", F.size(F.filter(F.col("_bounds"), lambda x: x < F.col(value_col).cast("double")))
@@ -94,7 +96,7 @@ def cumulative_below(
     return out
 
 
-def midranks(df: DataFrame, value_col: str, by: Sequence[str] | str | None = None, buckets: int = 64) -> DataFrame:
+def midranks(df: DataFrame, value_col: str, by: Sequence[str] | str | None = None, buckets: int | None = None) -> DataFrame:
     """Average rank of every distinct value (ties share the mean rank).
 
     Returns (by..., value, t, below, n, rank).  Join it back on the value to
@@ -117,7 +119,7 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     by: Sequence[str] | str | None = None,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Quantiles by linear interpolation at position (n - 1) p (R's type 7).
 

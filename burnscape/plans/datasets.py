@@ -20,8 +20,9 @@ from burnscape.functions.classes import fuel_model_group
 from burnscape.functions.projection import from_albers
 from burnscape.operators import polygon_joins, raster
 from burnscape.operators.prepare import add_life_form
+from burnscape.session import new_path
 from burnscape.sources import tables
-from burnscape.sources.files import write_csv
+from burnscape.sources.files import read_csv, write_csv
 
 LANDSCAPE_LAYERS = ["fuel_model", "vegetation_type", "canopy_cover", "slope_deg", "aspect_deg", "elevation_m"]
 CLIMATE_LAYERS = ["ppt", "tmax", "vpdmax"]
@@ -298,3 +299,19 @@ def write_grid_dataset(spark: SparkSession, data_dir: str, out_path: str) -> Non
 def write_pixel_dataset(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Build the pixel table and write it as headed CSV (rerun replaces the output)."""
     write_csv(build_pixel_dataset(spark, data_dir), out_path)
+
+
+def stored_grid_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell table, written as headed CSV under the checkpoint folder and read back."""
+    return _through_csv(build_grid_dataset(spark, data_dir), "grid-dataset")
+
+
+def stored_pixel_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pixel table, written as headed CSV under the checkpoint folder and read back."""
+    return _through_csv(build_pixel_dataset(spark, data_dir), "pixel-dataset")
+
+
+def _through_csv(df: DataFrame, name: str) -> DataFrame:
+    path = new_path(df.sparkSession, name)
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)

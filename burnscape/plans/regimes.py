@@ -38,6 +38,7 @@ CLASSIFIER_NUMERIC = ["elevation_m", "canopy_cover", "slope_deg", "vpdmax", "tma
 CLASSIFIER_CATEGORICAL = ["fuel_model_group", "vegetation_type_group"]
 CLASSIFIER_TREES = 500
 CLASSIFIER_FEATURES_PER_SPLIT = "3"
+BALANCED_DRAWS = 20
 # Feature-subset sizes compared by cross-validation, and the forest size used while comparing.
 TUNING_SUBSETS = ["2", "5", "9"]
 TUNING_TREES = 100
@@ -50,7 +51,7 @@ _CLASSIFIERS: dict[tuple[str, str], tuple[forests.Ensemble, DataFrame]] = {}
 
 
 def _once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, data_dir, name)
+    key = (spark.sparkContext.applicationId, tables.data_version(spark, data_dir), name)
     if key not in _STORED:
         _STORED[key] = materialize(build(), name)
     return _STORED[key]
@@ -241,7 +242,7 @@ def confusion(scored: DataFrame, label_col: str = "label", pred_col: str = "pred
     )
 
 
-def _fit_and_test(rows: DataFrame, features_per_split: str, trees: int, weight_col: str | None = None):
+def _fit_and_test(rows: DataFrame, features_per_split: str, trees: int, **fit_args):
     train = rows.where(F.col("split") == "train")
     model = forests.fit(
         train,
@@ -251,7 +252,7 @@ def _fit_and_test(rows: DataFrame, features_per_split: str, trees: int, weight_c
         num_trees=trees,
         features_per_split=features_per_split,
         seed=SEED,
-        weight_col=weight_col,
+        **fit_args,
     )
     test = model.predictions(rows.where(F.col("split") == "test"))
     return model, test
@@ -259,7 +260,7 @@ def _fit_and_test(rows: DataFrame, features_per_split: str, trees: int, weight_c
 
 def fitted_regime_classifier(spark: SparkSession, data_dir: str) -> tuple[forests.Ensemble, DataFrame]:
     """The regime forest (500 trees, 3 features per split) of 80% of cells, and the rest with its predictions."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, tables.data_version(spark, data_dir))
     if key not in _CLASSIFIERS:
         _CLASSIFIERS[key] = _fit_and_test(classifier_rows(spark, data_dir), CLASSIFIER_FEATURES_PER_SPLIT, CLASSIFIER_TREES)
     return _CLASSIFIERS[key]
@@ -290,19 +291,12 @@ def treatment_plan_new_fires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_balanced_regime_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regime forest with every regime weighted to the size of the smallest one.
+    """The regime forest trained on draws that hold equally many cells of every regime.
 
-    Each tree draws its bootstrap sample with per-row weights min_size /
-    class_size, so every regime contributes the same expected number of cells
-    to every tree.
+    The trees come in ``BALANCED_DRAWS`` groups, each with a draw of its own.
     """
     rows = classifier_rows(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    sizes = train.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
-    smallest = sizes.agg(F.min("_n").alias("_m"))
-    weights = sizes.crossJoin(smallest).select("label", (F.col("_m").cast("double") / F.col("_n").cast("double")).alias("class_weight"))
-    weighted = rows.join(weights, on="label", how="left").withColumn("class_weight", F.coalesce(F.col("class_weight"), F.lit(1.0)))
-    _, test = _fit_and_test(weighted, CLASSIFIER_FEATURES_PER_SPLIT, CLASSIFIER_TREES, weight_col="class_weight")
+    _, test = _fit_and_test(rows, CLASSIFIER_FEATURES_PER_SPLIT, CLASSIFIER_TREES, parts=BALANCED_DRAWS, balance_key="cell_id")
     return confusion(test)
 
 

@@ -85,7 +85,7 @@ def stored_gower_graph(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
     Regime discovery reads the same graph, so both jobs share one search.
     """
-    key = (spark.sparkContext.applicationId, data_dir, k)
+    key = (spark.sparkContext.applicationId, tables.data_version(spark, data_dir), k)
     if key not in _GRAPHS:
         rows = materialize(
             regime_features(spark, data_dir).select("fire", "cell_id", *GOWER_NUMERIC, *GOWER_CATEGORICAL), "gower-rows"

@@ -59,6 +59,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path under the checkpoint folder that nothing else uses."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/burnscape-{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
@@ -67,7 +72,6 @@ def materialize(df, name: str = "stage"):
     instead of recomputing the upstream joins.
     """
     spark = df.sparkSession
-    base = checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/burnscape-{name}-{uuid.uuid4().hex}"
+    path = new_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -8,6 +8,7 @@ across files and lets Spark prune columns and push filters into the Parquet scan
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
@@ -125,6 +126,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def data_version(spark: SparkSession, data_dir: str) -> str:
+    """Folder, file count, bytes and latest change of the observation tables: a key for stored results."""
+    paths = [table_path(data_dir, name) for name in ("fire_cells", "fire_pixels", "vegetation_lookup")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime").cast("double")).first()
+    return "|".join(map(str, (data_dir, *found)))
+
+
 def fire_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fire_cells")
 

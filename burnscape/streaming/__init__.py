@@ -6,6 +6,6 @@ with the fitted risk forest; ``score_arriving_pixels`` runs it as a Structured
 Streaming query over a folder of pixel Parquet files.
 """
 
-from burnscape.streaming.scoring import score_arriving_pixels
+from burnscape.streaming.scoring import read_scored, score_arriving_pixels
 
-__all__ = ["score_arriving_pixels"]
+__all__ = ["read_scored", "score_arriving_pixels"]

@@ -4,14 +4,16 @@ Each micro-batch holds the rows of the files that arrived since the last one.
 It is prepared with the same rules as the batch job (per-fire 1% / 99% trim,
 classes, completeness), so a file should hold whole fires: the trim is a
 statistic of the fire, and a fire split across batches is trimmed per batch.
-The scored rows are appended to ``sink_dir`` as Parquet; the query's progress
-lives in ``checkpoint_location`` (a shared folder on a cluster), so a restarted
-query neither skips nor repeats files.
+The scored rows are appended to ``sink_dir`` as Parquet with their batch's number; the
+query's progress lives in ``checkpoint_location`` (a shared folder on a cluster).  A
+restart may write the last batch again, so read the rows with ``read_scored``, which
+returns each pixel of a batch once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burnscape.operators.forests import Ensemble
@@ -25,6 +27,11 @@ SCORED_COLUMNS = [
 ]
 
 
+def read_scored(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The scored pixels under ``sink_dir``, without rows that a restart wrote twice."""
+    return spark.read.parquet(sink_dir).dropDuplicates(["batch_id", "pixel_id"])
+
+
 def score_arriving_pixels(
     spark: SparkSession,
     source_dir: str,
@@ -41,9 +48,9 @@ def score_arriving_pixels(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     arriving = reader.parquet(source_dir)
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         scored = outcome_flags(score(model, prepared_pixels(batch, lookup)))
-        scored.select(*SCORED_COLUMNS).write.mode("append").parquet(sink_dir)
+        scored.select(*SCORED_COLUMNS, F.lit(batch_id).alias("batch_id")).write.mode("append").parquet(sink_dir)
 
     writer = arriving.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
