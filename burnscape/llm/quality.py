@@ -5,9 +5,7 @@ Such lines are found by counting, and a document of which too little remains wit
 is rejected, as is one that fails the simple rules on length and repetition.
 
 Copies of a document share all their lines without any of them being boilerplate.  So
-documents with a line are counted by a sketch of the rest of their text, the smallest hash
-of its words, which copies have in common.  A line is boilerplate only if most documents
-that hold it differ in the rest.
+documents that are near-duplicates of each other as a whole count as one.
 """
 
 from __future__ import annotations
@@ -21,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from burnscape.llm.near_duplicates import fingerprint, links
+from burnscape.operators.components import connected_components
 from burnscape.session import materialize
 
 MIN_WORDS = 50
@@ -48,31 +48,27 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def measure(text: bytes) -> dict:
-    """The counts of ``MEASURES``, and each line's hash, word count, number and sketch of the other lines."""
+    """The counts of ``MEASURES``, the text's fingerprint, and each line's hash, word count and number."""
     words = text.split()
     lines = [line for line in enumerate(text.split(b"\n")) if line[1].strip()]
-    spoken = [(at, line, line.lower().translate(_DIGITS).split()) for at, line in lines]
-    hashes = {w: xxhash.xxh64_intdigest(w) >> 1 for w in set(words)}
-    lowest = {line: min(map(hashes.__getitem__, line.split())) for line in {line for _, line in lines}}
-    low, next_low = [*sorted(lowest.values())[:2], 0, 0][:2]
+    spoken = [(at, line.lower().translate(_DIGITS).split()) for at, line in lines]
+    mark = fingerprint(text)
     return {
         "n_words": len(words),
         "word_chars": len(b"".join(words).decode(errors="replace")),
         "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
         "n_dup_lines": len(lines) - len({line for _, line in lines}),
         "n_repeat_words": repeated_words(words),
-        "lines": [
-            {"line": xxhash.xxh64_intdigest(b" ".join(w)) >> 1, "words": len(w), "at": at, "rest": next_low if lowest[line] == low else low}
-            for at, line, w in spoken
-        ],
+        "fingerprint": mark - (1 << 64) if mark >> 63 else mark,
+        "lines": [{"line": xxhash.xxh64_intdigest(b" ".join(w)) >> 1, "words": len(w), "at": at} for at, w in spoken],
     }
 
 
 def _measured(docs: DataFrame, host: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64(F.col(host)).alias("host"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"))
-    lines = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("at", pa.int64()), ("rest", pa.int64())]))
-    names = [*MEASURES, "lines"]
+    lines = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("at", pa.int64())]))
+    names = [*MEASURES, "fingerprint", "lines"]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,10 +80,18 @@ def _measured(docs: DataFrame, host: str) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{n} bigint" for n in names[:-1])
-    schema = f"doc_id {id_type}, host bigint, text_hash bigint, {counts}, lines array<struct<line:bigint,words:bigint,at:bigint,rest:bigint>>"
+    schema = f"doc_id {id_type}, host bigint, text_hash bigint, {counts}, lines array<struct<line:bigint,words:bigint,at:bigint>>"
     return rows.mapInArrow(measured, schema)
 
 
+def _shared_lines(rows: DataFrame, lines: DataFrame, max_documents: int) -> DataFrame:
+    """``key`` of the lines that more than ``max_documents`` different documents of a host hold."""
+    groups = connected_components(links(rows.select("fingerprint").distinct())).withColumnRenamed("node", "fingerprint")
+    held = lines.select("key", "fingerprint").distinct().join(groups, "fingerprint", "left")
+    different = held.select("key", F.coalesce("root", "fingerprint").alias("group")).distinct()
+    return different.groupBy("key").count().where(F.col("count") > max_documents).select("key")
+
+
 def judge(
     docs: DataFrame,
     host: str = "source",
@@ -102,10 +106,8 @@ def judge(
     rows stay.
     """
     rows = materialize(_measured(docs, host).withColumn("row", F.monotonically_increasing_id()), "measures")
-    lines = rows.select("row", "host", F.inline("lines")).withColumn("key", F.xxhash64("host", "line"))
-    copies = lines.groupBy("key", "rest").agg(F.count("*").alias("rows"))
-    spread = copies.groupBy("key").agg(F.count("*").alias("documents"), F.sum("rows").alias("rows"))
-    shared = spread.where((F.col("documents") > max_documents) & (2 * F.col("documents") > F.col("rows"))).select("key")
+    lines = rows.select("row", "host", "fingerprint", F.inline("lines")).withColumn("key", F.xxhash64("host", "line"))
+    shared = _shared_lines(rows, lines, max_documents)
     removed = lines.join(shared, "key").groupBy("row").agg(F.sum("words").alias("boilerplate_words"), F.collect_list("at").alias("boilerplate_lines"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rest = F.col("n_words") - F.col("boilerplate_words")

@@ -84,6 +84,13 @@ def test_quality(spark):
     assert quality.judge(docs.limit(0)).count() == 0
 
 
+def test_boilerplate_is_found_beside_many_copies(spark):
+    banner = words(999, 70)
+    pages = [f"{banner}\n{words(i, 60)}" for i in range(40)]
+    rows = quality.judge(table(spark, [*pages, *pages[:1] * 200])).collect()
+    assert len(rows) == 240 and all(r["boilerplate_words"] == 70 for r in rows)
+
+
 def test_field_marginals_equal_all_labelings():
     field = toxicity.Field(-1.0, 1.5, 0.7, -0.4)
     evidence, first = np.array([0.0, 2.0, 1.0, 0.0, 3.0]), np.array([True, False, False, True, False])
