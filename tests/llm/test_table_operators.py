@@ -91,6 +91,17 @@ def test_boilerplate_is_found_beside_many_copies(spark):
     assert len(rows) == 240 and all(r["boilerplate_words"] == 70 for r in rows)
 
 
+def test_pages_with_several_shared_lines_are_no_copies(spark):
+    header, footer, notice = (words(900 + i, 40) for i in range(3))
+    common = words(950, 2000).split()
+    texts = []
+    for i in range(4000):
+        own = random.Random(i).choices(common, k=(30, 100)[i % 2])
+        texts.append("\n".join([header, notice, " ".join(own), footer]))
+    rows = quality.judge(table(spark, texts)).collect()
+    assert all(r["boilerplate_words"] == 120 and not r["kept"] for r in rows)
+
+
 def test_field_marginals_equal_all_labelings():
     field = toxicity.Field(-1.0, 1.5, 0.7, -0.4)
     evidence, first = np.array([0.0, 2.0, 1.0, 0.0, 3.0]), np.array([True, False, False, True, False])
