@@ -112,22 +112,25 @@ class GatedNetwork:
             carried = carried * hold + to_inner @ self.weights["inner"].T
         return {k: s / kinds.size for k, s in slopes.items()}, states[-1]
 
-    def learn(self, inputs: np.ndarray, kinds: np.ndarray, members: np.ndarray, passes: int = 2, pace: float = 0.01) -> None:
+    def learn(self, inputs: np.ndarray, kinds: np.ndarray, members: np.ndarray, passes: int = 2, pace: float = 0.01, part: int = 0, parts: int = 1) -> None:
         """Truncated back-propagation: slopes stop at a window's start, the state goes on.
 
-        All arrays are steps by rows; each row is a stream of documents.
+        All arrays are steps by rows; each row is a stream of documents.  Of ``parts`` equal
+        parts of all passes, only number ``part`` is done.
         """
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        turn, turns = 0, passes * -(-len(inputs) // WINDOW)
-        for _ in range(passes):
-            state = np.zeros((inputs.shape[1], self.shape.hidden), np.float32)
-            for at in range(0, len(inputs), WINDOW):
-                turn += 1
-                part = slice(at, at + WINDOW)
-                slopes, state = self._slopes(state, inputs[part], kinds[part], members[part])
-                rate = pace * (1 - 0.9 * turn / turns)
-                for k, slope in slopes.items():
-                    mean[k] += 0.1 * (slope - mean[k])
-                    square[k] += 0.01 * (slope**2 - square[k])
-                    self.weights[k] -= rate * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(square[k] / (1 - 0.99**turn)) + 1e-8)
+        windows = -(-len(inputs) // WINDOW)
+        turns = passes * windows
+        state = np.zeros((inputs.shape[1], self.shape.hidden), np.float32)
+        for done, turn in enumerate(range(turns * part // parts, turns * (part + 1) // parts), 1):
+            at = turn % windows * WINDOW
+            if at == 0:
+                state = np.zeros_like(state)
+            window = slice(at, at + WINDOW)
+            slopes, state = self._slopes(state, inputs[window], kinds[window], members[window])
+            rate = pace * (1 - 0.9 * (turn + 1) / turns)
+            for k, slope in slopes.items():
+                mean[k] += 0.1 * (slope - mean[k])
+                square[k] += 0.01 * (slope**2 - square[k])
+                self.weights[k] -= rate * (mean[k] / (1 - 0.9**done)) / (np.sqrt(square[k] / (1 - 0.99**done)) + 1e-8)
