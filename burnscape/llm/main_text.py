@@ -7,7 +7,8 @@ learned from pages whose own markup says what the article is.  One linear scan f
 contiguous run with the highest sum; its text blocks are the main text.
 
 Elements whose name, role or class marks them as menus, adverts, comments and the like
-are left out of the text wherever they stand.
+are left out of the text wherever they stand.  So are forms, unless they hold an article or
+running text: some sites put the whole page into one.
 """
 
 from __future__ import annotations
@@ -33,9 +34,11 @@ _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'
 #: Elements whose content is never text of the page.
 UNREAD = frozenset("script style noscript template textarea title iframe object svg math".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
+ASIDE = frozenset("head nav footer aside button select dialog menu".split())
 #: Elements that pages use to mark their article.
 MARKS = frozenset("article main".split())
+#: Words outside links from which a form counts as part of the page, not as a form to fill in.
+FORM_WORDS = 50
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -92,6 +95,13 @@ def read_page(html: str) -> tuple[list[Run], list[str]]:
     marked = aside = in_link = False
     within = "body"
     at = 0
+    form: tuple[int, int] | None = None  # its place among the open elements, and its first run
+
+    def leave_form(first: int) -> None:
+        inside = [r for r in runs[first:] if not r.aside]
+        article = any(r.kind.removeprefix("tag:") in MARKS for r in inside)
+        if not article and sum(r.words for r in inside if r.kind != "word:a") < FORM_WORDS:
+            runs[first:] = [r._replace(aside=True) for r in runs[first:]]
 
     def add_text(raw: str) -> None:
         text = unescape(raw) if "&" in raw else raw
@@ -124,6 +134,9 @@ def read_page(html: str) -> tuple[list[Run], list[str]]:
             names = [e[0] for e in open_elements]
             if name in names:
                 del open_elements[len(names) - 1 - names[::-1].index(name) :]
+                if form and form[0] >= len(open_elements):
+                    leave_form(form[1])
+                    form = None
                 _, marked, aside = open_elements[-1] if open_elements else ("", False, False)
             within = "body"
             continue
@@ -136,7 +149,11 @@ def read_page(html: str) -> tuple[list[Run], list[str]]:
         left_out = _is_aside(name, tag["attributes"], marked)
         if name not in VOID and (name not in LOOSE or left_out):
             marked, aside = marked or name in MARKS and not aside, aside or left_out
+            if name == "form" and not form and not aside:
+                form = len(open_elements), len(runs)
             open_elements.append((name, marked, aside))
+    if form:
+        leave_form(form[1])
     return runs, [" ".join("".join(parts).split()) for parts in blocks]
 
 
