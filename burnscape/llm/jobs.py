@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from burnscape.llm import (
     decontamination,
     language_model,
+    licenses,
     main_text,
     near_duplicates,
     packing,
     personal_data,
     quality,
     secrets,
+    token_alignment,
     toxicity,
     warc,
 )
@@ -140,3 +142,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "response.record_type",
         "metadata.refers_to",
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document.
+
+    Shows which tokens stand for each other, for moving a model from one vocabulary to the other.
+    """
+    docs = _table(spark, data_dir, "documents")
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = token_alignment.load_aligner(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    aligned = token_alignment.align_documents(docs, aligner, token_alignment.count_links(docs, aligner))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.select(*aligned.columns[:-1], digest.alias("groups_sha256"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document, so that texts can be chosen by what their licence allows."""
+    return licenses.license_report(licenses.find_licenses(_table(spark, data_dir, "documents")))

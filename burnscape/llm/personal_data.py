@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burnscape.llm.spans import add_spans, labelled, written
+from burnscape.llm.spans import add_spans, apart, labelled, written
 
 # A match may only begin where the expression's first class could not have begun earlier:
 # after another character, or where the previous match ended (\G). This keeps long runs linear.
@@ -112,9 +112,7 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     for kind, (pattern, needle) in patterns.items():
         rows = add_spans(rows, kind, "content", pattern, needle).withColumn(kind, _scored(kind, threshold))
     # A local number inside another span is part of that span.
-    others = F.concat(*KINDS[:5])
-    apart = F.filter("local_phone", lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
-    return rows.withColumn("local_phone", F.when(F.size("local_phone") > 0, apart).otherwise(F.col("local_phone"))).drop("content")
+    return rows.withColumn("local_phone", apart(F.col("local_phone"), F.concat(*KINDS[:5]))).drop("content")
 
 
 def personal_data_report(found: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burnscape.llm.spans import add_spans, labelled, written
+from burnscape.llm.spans import BLOCK, add_spans, apart, labelled, let, running, written
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -120,8 +120,7 @@ def find_secrets(docs: DataFrame, models: CharacterModels, threshold: float = RA
     fixed = F.concat("assign", "access", "hex")
     free = F.filter("random", lambda s: models.score(s["value"]) > threshold)
     rows = rows.withColumn("random", F.when(F.size("random") > 0, free).otherwise(F.col("random")))
-    apart = F.filter("random", lambda s: ~F.exists(fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
-    return rows.withColumn("random", F.when(F.size("random") > 0, apart).otherwise(F.col("random")))
+    return rows.withColumn("random", apart(F.col("random"), fixed))
 
 
 def secret_report(found: DataFrame) -> DataFrame:
@@ -140,20 +139,31 @@ def redact(found: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     Overlapping spans are masked once.  Documents without a credential keep their text.
     """
-    ordered = F.array_sort(F.concat(*(F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))) for k in KINDS)))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(seen: Column, span: Column) -> Column:
-        gap = F.substring(F.col("content"), (seen["at"] + 1).cast("int"), (span["start"] - seen["at"]).cast("int"))
-        fresh = F.struct(span["end"].alias("at"), F.concat(seen["parts"], F.array(gap, F.lit(mask))).alias("parts"))
-        longer = F.struct(F.greatest(seen["at"], span["end"]).alias("at"), seen["parts"].alias("parts"))
-        return F.when(span["start"] >= seen["at"], fresh).otherwise(longer)
-
-    def finish(seen: Column) -> Column:
-        rest = F.substring(F.col("content"), (seen["at"] + 1).cast("int"), F.length("content"))
-        return F.concat(F.array_join(seen["parts"], ""), rest)
-
-    masked = F.when(F.size(ordered) > 0, F.aggregate(ordered, start, step, finish)).otherwise(F.col("document.text"))
+    spans = F.array_sort(F.concat(*(F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))) for k in KINDS)))
+    content = F.col("content")
+    cut = lambda text, start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def in_blocks(gaps: Column) -> Column:
+        """The text of all gaps, each with the mask after it; texts are cut twice, since a cut reads all before it."""
+
+        def block(i: Column) -> Column:
+            part = F.slice(gaps, i * BLOCK + 1, BLOCK)
+            start = F.get(part, F.lit(0))["start"]
+            text = cut(content, start, F.get(part, F.size(part) - 1)["end"])
+            own = F.struct(part.alias("gaps"), start.alias("start"), text.alias("text"))
+            return let(own, lambda o: F.array_join(F.transform(o["gaps"], lambda g: F.concat(cut(o["text"], g["start"] - o["start"], g["end"] - o["start"]), F.lit(mask))), ""))
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.floor((F.size(gaps) - 1) / BLOCK).cast("int")), block), "")
+
+    def clean(ordered: Column) -> Column:
+        reached = F.concat(F.array(F.lit(0).cast("bigint")), running(F.transform(ordered, lambda s: s["end"]), F.greatest))
+        gaps = lambda ends: F.filter(
+            F.zip_with(F.slice(ends, F.lit(1), F.size(ordered)), ordered, lambda end, s: F.struct(end.alias("start"), s["start"].alias("end"))),
+            lambda g: g["start"] <= g["end"],
+        )
+        return let(reached, lambda ends: F.concat(let(gaps(ends), in_blocks), cut(content, F.get(ends, F.size(ends) - 1), F.length(content))))
+
+    masked = F.when(F.size(spans) > 0, let(spans, clean)).otherwise(F.col("document.text"))
     rows = found.select("document", masked.alias("masked"))
     columns = found.schema["document"].dataType.names
     new = {"text": F.col("masked"), "n_chars": F.coalesce(F.length("masked"), F.lit(0)).cast("bigint")}
