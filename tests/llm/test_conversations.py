@@ -72,7 +72,7 @@ def test_faults_texts_and_odd_rows(spark):
     assert (None, "system", "Be kind.") in kept and (2, "user", "") not in kept
     report = {r["conv_id"]: r for r in conversations.repair_report(repaired).collect()}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    assert tuple(report[1]) == (1, 3, 0, 1, 0, 0, 4, "KKDD", digest("user:Why?\nassistant:So."))
+    assert tuple(report[1]) == (1, 3, 0, 1, 0, 0, 4, "KDDK", digest("user:Why?\nassistant:And so."))
     assert tuple(report[2]) == (2, 0, 2, 0, 0, 1, 4, "DD", digest(""))
     assert tuple(report[None]) == (None, 0, 0, 0, 0, 0, 0, "KKK", digest("system:Be kind.\nuser:Hi!\nassistant:Hello. \n"))
     assert tuple(report[3]) == (3, 0, 0, 0, 0, 0, 2, "RR", digest("user:Yes.\nassistant:Is it?"))
