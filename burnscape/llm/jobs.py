@@ -26,7 +26,7 @@ from burnscape.llm import (
     toxicity,
     warc,
 )
-from burnscape.session import checkpoint_dir, materialize
+from burnscape.session import checkpoint_dir, materialize, new_path
 from burnscape.sources.tables import table_path
 
 #: Share of the toxicity model's probability from which a document is called toxic.
@@ -73,9 +73,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every token of every document lies in the training sequences."""
-    pieces = packing.cut_documents(_table(spark, data_dir, "documents"), tokenizer_file())
-    return packing.as_sequences(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    """Where every token of every document lies in the training sequences, which are stored by length."""
+    path = new_path(spark, "sequences")
+    packing.write_buckets(packing.as_sequences(packing.cut_documents(_table(spark, data_dir, "documents"), tokenizer_file())), path)
+    stored = packing.read_buckets(spark, path).withColumn("ids_crc32", F.crc32("tokens"))
+    return stored.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

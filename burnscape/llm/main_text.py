@@ -7,16 +7,19 @@ learned from pages whose own markup says what the article is.  One linear scan f
 contiguous run with the highest sum; its text blocks are the main text.
 
 Elements whose name, role or class marks them as menus, adverts, comments and the like
-are left out of the text wherever they stand.  So are forms, unless they hold an article or
-running text: some sites put the whole page into one.
+are left out of the text wherever they stand.  A name alone proves little, though: sites put
+whole pages into forms and into wrappers that are named after their sidebar or header.  So an
+element that only its name or role marks, or a form, stays if it holds an article or most of
+the page's running text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,8 +40,10 @@ UNREAD = frozenset("script style noscript template textarea title iframe object
 ASIDE = frozenset("head nav footer aside button select dialog menu".split())
 #: Elements that pages use to mark their article.
 MARKS = frozenset("article main".split())
-#: Words outside links from which a form counts as part of the page, not as a form to fill in.
-FORM_WORDS = 50
+#: Words outside links from which a form or an element named as aside may be part of the page.
+RUNNING_WORDS = 50
+#: Share of the page's words outside links that only a wrapper of the whole page holds.
+WRAPPED = 0.8
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -55,6 +60,10 @@ ASIDE_NAMES = re.compile(
     re.IGNORECASE,
 )
 
+COMMENT_NAMES = re.compile(r"(?:[a-z]+[-_])?(?:comment|disqus|repl|respond)", re.IGNORECASE)
+#: The heading of an article, which is no header of the page.
+HEADING_NAMES = re.compile(r"(?:post|article|entry|story)[-_]header(?:[-_].*)?", re.IGNORECASE)
+
 #: Words that a tag costs which labelled pages only show outside their article.
 TAG_COST = 5.0
 
@@ -69,19 +78,49 @@ class Run(NamedTuple):
     aside: bool
 
 
-def _is_aside(name: str, attributes: str, marked: bool) -> bool:
-    if name in ASIDE or name == "header" and not marked:
-        return True
-    if name in MARKS and not marked or name in ("html", "body"):
-        return False
+def _named_aside(attributes: str, marked: bool) -> str:
+    """The name or role that marks an element as aside; empty without one."""
     for key, *values in _ATTRIBUTE.findall(attributes):
         value = "".join(values)
         if key.lower() == "role":
             if value.lower() in ASIDE_ROLES:
-                return True
-        elif any(ASIDE_NAMES.fullmatch(part) for part in value.split()):
-            return True
-    return False
+                return value
+            continue
+        for part in value.split():
+            heading = HEADING_NAMES.fullmatch(part) or marked and "header" in part.lower()
+            if ASIDE_NAMES.fullmatch(part) and not heading:
+                return part
+    return ""
+
+
+class _Doubtful(NamedTuple):
+    """An element that a name or a form marks as aside: its runs, and its name."""
+
+    first: int
+    end: int
+    name: str
+
+
+def _leave_out(runs: list[Run], doubtful: list[_Doubtful]) -> None:
+    """Mark the runs of doubtful elements as aside, unless the element holds the page's text.
+
+    It does if nearly all running text stands in it, or much of it together with the page's
+    heading, main or article element.  Readers' comments may be long and articles of their own,
+    so those only stay if nothing else does, or with a main element or heading.
+    """
+    words = list(accumulate((r.words if r.kind != "word:a" and not r.aside else 0 for r in runs), initial=0))
+    left = 0
+    for first, end, name in sorted(doubtful, key=lambda d: (d.first, -d.end)):
+        if first < left:
+            continue  # inside an element that is left out
+        held = words[end] - words[first]
+        comments = COMMENT_NAMES.match(name)
+        tags = {r.kind.removeprefix("tag:") for r in runs[first:end] if not r.words and not r.aside}
+        held_by_name = tags & ({"main", "h1"} if comments else {"main", "h1", "article"}) and held >= RUNNING_WORDS
+        whole = held >= RUNNING_WORDS if name == "form" else held and held >= (1 if comments else WRAPPED) * words[-1]
+        if not held_by_name and not whole and not (name == "form" and tags & MARKS):
+            runs[first:end] = [r._replace(aside=True) for r in runs[first:end]]
+            left = end
 
 
 def read_page(html: str) -> tuple[list[Run], list[str]]:
@@ -91,17 +130,12 @@ def read_page(html: str) -> tuple[list[Run], list[str]]:
     """
     runs: list[Run] = []
     blocks: list[list[str]] = [[]]
-    open_elements: list[tuple[str, bool, bool]] = []  # name, marked, aside
+    open_elements: list[tuple[str, bool, bool, int, str]] = []  # name, marked, aside, first run, doubtful name
+    opened: Counter = Counter()
+    doubtful: list[_Doubtful] = []
     marked = aside = in_link = False
     within = "body"
     at = 0
-    form: tuple[int, int] | None = None  # its place among the open elements, and its first run
-
-    def leave_form(first: int) -> None:
-        inside = [r for r in runs[first:] if not r.aside]
-        article = any(r.kind.removeprefix("tag:") in MARKS for r in inside)
-        if not article and sum(r.words for r in inside if r.kind != "word:a") < FORM_WORDS:
-            runs[first:] = [r._replace(aside=True) for r in runs[first:]]
 
     def add_text(raw: str) -> None:
         text = unescape(raw) if "&" in raw else raw
@@ -110,6 +144,13 @@ def read_page(html: str) -> tuple[list[Run], list[str]]:
         if text and not aside:
             blocks[-1].append(text)
 
+    def close() -> str:
+        name, _, _, first, doubt = open_elements.pop()
+        opened[name] -= 1
+        if doubt:
+            doubtful.append(_Doubtful(first, len(runs), doubt))
+        return name
+
     while at < len(html):
         tag = _MARKUP.search(html, at)
         if tag is None:
@@ -131,13 +172,10 @@ def read_page(html: str) -> tuple[list[Run], list[str]]:
         if blocks[-1]:
             blocks.append([])
         if tag["close"]:
-            names = [e[0] for e in open_elements]
-            if name in names:
-                del open_elements[len(names) - 1 - names[::-1].index(name) :]
-                if form and form[0] >= len(open_elements):
-                    leave_form(form[1])
-                    form = None
-                _, marked, aside = open_elements[-1] if open_elements else ("", False, False)
+            if opened[name]:
+                while close() != name:
+                    pass
+                marked, aside = open_elements[-1][1:3] if open_elements else (False, False)
             within = "body"
             continue
         runs.append(Run(f"tag:{name}", 0, len(blocks) - 1, marked, aside))
@@ -146,14 +184,16 @@ def read_page(html: str) -> tuple[list[Run], list[str]]:
             end = re.compile(rf"</{re.escape(name)}", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
             continue
-        left_out = _is_aside(name, tag["attributes"], marked)
-        if name not in VOID and (name not in LOOSE or left_out):
+        left_out = name in ASIDE or name == "header" and not marked
+        certain = left_out or name in MARKS and not marked or name in ("html", "body")
+        doubt = "" if certain else "form" if name == "form" else _named_aside(tag["attributes"], marked)
+        if name not in VOID and (name not in LOOSE or left_out or doubt):
             marked, aside = marked or name in MARKS and not aside, aside or left_out
-            if name == "form" and not form and not aside:
-                form = len(open_elements), len(runs)
-            open_elements.append((name, marked, aside))
-    if form:
-        leave_form(form[1])
+            open_elements.append((name, marked, aside, len(runs), "" if aside else doubt))
+            opened[name] += 1
+    while open_elements:
+        close()
+    _leave_out(runs, doubtful)
     return runs, [" ".join("".join(parts).split()) for parts in blocks]
 
 
@@ -205,7 +245,7 @@ def learn_weights(pages: DataFrame) -> Weights:
         for batch in batches:
             for html in batch["html"]:
                 runs, _ = read_page(html.as_py())
-                if any(r.marked for r in runs):
+                if any(r.marked and not r.aside for r in runs):
                     for r in runs:
                         kind = r.kind if re.fullmatch(r"\w+:[a-z]{1,10}[1-6]?", r.kind) else r.kind.partition(":")[0]
                         sums[kind][r.marked and not r.aside] += r.words or 1

@@ -16,7 +16,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END_OF_DOCUMENT = 1
@@ -123,3 +123,8 @@ def as_sequences(pieces: DataFrame) -> DataFrame:
 def write_buckets(sequences: DataFrame, path: str) -> None:
     """Write the sequences to one folder per length, from which batches of equal lengths are read."""
     sequences.write.mode("errorifexists").partitionBy("length").parquet(path)
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """All sequences that ``write_buckets`` wrote; a filter on ``length`` reads one bucket alone."""
+    return spark.read.parquet(path).withColumn("length", F.col("length").cast("bigint"))
