@@ -1,23 +1,24 @@
 """Exact k-nearest-neighbour joins on a grid, and Moran's I on the neighbour graph.
 
-Points are bucketed on a grid per group (a fire, or everything).  Each query
-meets the points of its own and the adjacent buckets through an equi-join on
-bucket ids, so there is never a cartesian product.  Its k nearest candidates
-are final once the k-th distance is within what the searched buckets are sure
-to contain: any point outside them differs by more than the bucket size in some
-coordinate, and the caller's distance is at least that difference divided by
-``bound_scale``.  Queries that are not yet final go to the next round on a grid
-twice as coarse; when one bucket spans the whole group every point of the group
-is a candidate, so every query ends.  Ties go to the smaller neighbour key.
-
-The starting bucket size is chosen per group from the data: bucket occupancy is
-measured at a ladder of sizes in one aggregation, and the largest size whose
-occupancy, as seen from an average point, stays near k is used.  Dense spots
-therefore get small buckets without a fixed parameter.
+Equal points are searched once: they form a site, which keeps its smallest keys, as many as
+one query can need.  Sites are bucketed on a grid per group (a fire, or everything).  Each site
+that asks meets the sites of its own and the adjacent buckets through an equi-join on bucket
+ids, so there is never a cartesian product.  Its nearest candidates are final once the last
+distance is within what the searched buckets are sure to contain: any point outside them
+differs by more than the bucket size in some coordinate, and the caller's distance is at least
+that difference divided by ``bound_scale``.  Sites that are not yet final go to the next round
+on a grid twice as coarse, or on one that spans the group once so few are left that all pairs
+of theirs stay in proportion to the rows.  Ties go to the smaller neighbour key.
+
+The starting bucket size is chosen per group from the data: bucket occupancy is measured at a
+ladder of sizes, and the largest size whose occupancy, as seen from an average site, stays near
+k is used.  In large groups only some buckets are counted, each of them whole, so a site is
+counted about once and not at every size.  The ladder is long enough for one far outlier.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Callable, Sequence
 
@@ -36,6 +37,32 @@ def _bucket(coord: Column, lo: Column, size: Column) -> Column:
     return F.floor((coord - lo) / size).cast("long")
 
 
+#: Steps on the ladder of bucket sizes, each to a quarter, and the sites in a group up to which all buckets are counted.
+LADDER, COUNTED_SITES = 24, 5000
+
+
+def _bucket_sizes(sites: DataFrame, ext: DataFrame, gk: Sequence[str], coords: Sequence[str], k: int) -> DataFrame:
+    """``ext`` with ``_s0``: the largest bucket size of each group at which about ``k`` sites share a bucket."""
+    level = F.explode(F.sequence(F.lit(0), F.lit(LADDER))).alias("_j")
+    ids = [_bucket(F.col(c), F.col(f"_lo{i}"), F.col("_span") / F.pow(F.lit(4.0), F.col("_j"))).alias(f"_b{i}") for i, c in enumerate(coords)]
+    # Of n sites, one bucket in n / COUNTED_SITES is counted, chosen by its own place, so that its count is whole.
+    share = F.greatest(F.lit(1), F.least(F.floor(F.col("_n") / COUNTED_SITES), F.lit(LADDER + 1)))
+    buckets = [f"_b{i}" for i in range(len(coords))]
+    placed = _join(sites, ext, gk).select(*gk, "_n", *coords, *[f"_lo{i}" for i in range(len(coords))], "_span", level).select(*gk, "_n", "_j", *ids)
+    counted = placed.where(F.pmod(F.xxhash64("_j", *buckets), share) == 0).groupBy(*gk, "_j", *buckets).agg(F.count("*").alias("_c"))
+    seen = counted.groupBy(*gk, "_j").agg((F.sum(F.col("_c") * F.col("_c")) / F.sum("_c")).alias("_occ"))
+    # Few buckets are counted at coarse sizes, so finer ones decide.
+    crowded = seen.where(F.col("_occ") > F.lit(float(k))).groupBy(*gk).agg(F.max("_j").alias("_j0"))
+    joined = ext.join(crowded, on=list(gk), how="left") if gk else ext.crossJoin(crowded)
+    level = F.least(F.coalesce(F.col("_j0") + 1, F.lit(0)), F.lit(LADDER))
+    return joined.withColumn("_s0", F.col("_span") / F.pow(F.lit(4.0), level)).drop("_j0")
+
+
+def _join(rows: DataFrame, groups: DataFrame, gk: Sequence[str]) -> DataFrame:
+    """Rows with the columns of their group; a table of one row goes to all."""
+    return rows.join(groups, on=list(gk)) if gk else rows.crossJoin(groups)
+
+
 def grid_knn(
     points: DataFrame,
     group_cols: Sequence[str],
@@ -44,115 +71,70 @@ def grid_knn(
     k: int,
     distance: DistanceFn,
     bound_scale: float = 1.0,
-    ladder: int = 24,
     query_col: str | None = None,
     candidate_col: str | None = None,
 ) -> DataFrame:
     """The ``k`` nearest other points of every point within its group.
 
-    ``points`` has one row per key and group, the ``coords`` columns (numeric,
-    never null) and whatever ``distance`` reads.  ``distance(q, c)`` builds the
-    distance from two column getters (query side and candidate side).  Returns
-    (group..., key, neighbor key, rank, distance) with rank 1 for the nearest.
+    ``points`` has one row per key and group and the ``coords`` columns (numeric, never
+    null).  ``distance(q, c)`` builds the distance from two getters of these columns (query
+    side and candidate side).  Returns (group..., key, neighbor key, rank, distance) with
+    rank 1 for the nearest.
 
     With ``query_col`` / ``candidate_col`` (boolean columns) only flagged rows
     ask for neighbours or serve as neighbours; a row may be both.  Extents
     cover both kinds, so a query outside the candidates' box is still searched
     until its buckets cover every candidate.
     """
-    gk = list(group_cols)
-    d = len(coords)
+    gk, d = list(group_cols), len(coords)
     nb = f"neighbor_{key_col}" if not key_col.startswith("neighbor") else f"{key_col}_2"
-    src = points
-    if query_col is None:
-        src = src.withColumn("_isq", F.lit(True))
-        query_col = "_isq"
-    if candidate_col is None:
-        src = src.withColumn("_isc", F.lit(True))
-        candidate_col = "_isc"
-    extra = [c for c in src.columns if c not in (*gk, key_col)]
-    pts = materialize(src.select(*gk, key_col, *extra), "knn-points")
-    is_c = F.col(candidate_col)
-
-    # Per-group extent (queries and candidates), candidate count and starting bucket size.
-    ext_aggs = [F.sum(is_c.cast("long")).alias("_n")]
-    for i, c in enumerate(coords):
-        ext_aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    ext = pts.groupBy(*gk).agg(*ext_aggs) if gk else pts.agg(*ext_aggs)
-    span = F.greatest(*[F.col(f"_hi{i}") - F.col(f"_lo{i}") for i in range(d)]) if d > 1 else F.col("_hi0") - F.col("_lo0")
-    ext = ext.withColumn("_span", F.when(span > 0, span).otherwise(F.lit(1.0)))
-    ladder_df = ext.select(*gk, "_span", *[f"_lo{i}" for i in range(d)], F.explode(F.sequence(F.lit(0), F.lit(ladder))).alias("_j"))
-    ladder_df = ladder_df.withColumn("_s", F.col("_span") / F.pow(F.lit(2.0), F.col("_j")))
-    cpts = pts.where(is_c)
-    occ = (
-        cpts.select(*gk, *coords)
-        .join(ladder_df, on=gk, how="inner") if gk else cpts.select(*coords).crossJoin(ladder_df)
-    )
-    occ = occ.select(*gk, "_j", *[_bucket(F.col(c), F.col(f"_lo{i}"), F.col("_s")).alias(f"_b{i}") for i, c in enumerate(coords)])
-    per_bucket = occ.groupBy(*gk, "_j", *[f"_b{i}" for i in range(d)]).agg(F.count(F.lit(1)).alias("_c"))
-    seen = per_bucket.groupBy(*gk, "_j").agg((F.sum(F.col("_c") * F.col("_c")) / F.sum("_c")).alias("_occ"))
-    good = seen.where(F.col("_occ") <= F.lit(float(k)))
-    start = good.groupBy(*gk).agg(F.min("_j").alias("_j0")) if gk else good.agg(F.min("_j").alias("_j0"))
-    ext = ext.join(start, on=gk, how="left") if gk else ext.crossJoin(start)
-    ext = ext.withColumn("_s0", F.col("_span") / F.pow(F.lit(2.0), F.coalesce(F.col("_j0"), F.lit(ladder))))
-    ext = materialize(ext.select(*gk, "_n", "_span", "_s0", *[f"_lo{i}" for i in range(d)]), "knn-extent")
-
-    def with_ext(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(ext), on=gk, how="inner") if gk else df.crossJoin(F.broadcast(ext))
-
-    base = with_ext(pts)
-    offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=d)]
-    # A query with no possible neighbour (alone in its group) has nothing to find.
-    queries = base.where(F.col(query_col) & (F.col("_n") - F.col(candidate_col).cast("long") > 0)).select(*gk, key_col)
+    site = [*gk, *coords]
+    asks = F.col(query_col) if query_col else F.lit(True)
+    serves = F.col(candidate_col) if candidate_col else F.lit(True)
+    pts = materialize(points.select(*site, key_col, asks.alias("_isq"), serves.alias("_isc")), "knn-points")
+
+    # A site's own point may be among its nearest, so one more than k is looked for.
+    wanted = k + 1
+    smallest = F.row_number().over(Window.partitionBy(*site).orderBy(key_col))
+    members = pts.where("_isc").withColumn("_r", smallest).where(F.col("_r") <= wanted)
+    sites = materialize(members.groupBy(*site).agg(F.collect_list(key_col).alias("_keys")), "knn-sites")
+
+    extents = [F.min(c).alias(f"_lo{i}") for i, c in enumerate(coords)] + [F.max(c).alias(f"_hi{i}") for i, c in enumerate(coords)]
+    ext = pts.groupBy(*gk).agg(F.sum(F.col("_isc").cast("long")).alias("_n"), *extents)
+    spans = [F.col(f"_hi{i}") - F.col(f"_lo{i}") for i in range(d)]
+    span = F.greatest(*spans) if d > 1 else spans[0]
+    # A group without candidates has nothing to find.
+    ext = ext.where("_n > 0").withColumn("_span", F.when(span > 0, span).otherwise(F.lit(1.0))).drop(*[f"_hi{i}" for i in range(d)])
+    ext = materialize(_bucket_sizes(sites, materialize(ext, "knn-extent"), gk, coords, k), "knn-extent")
+
+    base = _join(sites, ext, gk)
+    queries = materialize(_join(pts.where("_isq").select(*site).distinct(), ext.select(*gk), gk) if gk else pts.where("_isq").select(*site).distinct(), "knn-open")
+    few = 10 * k * max(1, queries.count()) / max(1, sites.count())
+    offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in itertools.product([-1, 0, 1], repeat=d)])
     results: list[DataFrame] = []
-    round_no = 0
-    while True:
-        size = F.col("_s0") * F.lit(float(2**round_no))
-        cand = base.where(is_c).select(
-            *gk,
-            *[F.col(c).alias(f"c__{c}") for c in [key_col, *extra]],
-            *[_bucket(F.col(c), F.col(f"_lo{i}"), size).alias(f"_b{i}") for i, c in enumerate(coords)],
-        )
-        q = with_ext(queries.join(pts.where(F.col(query_col)), on=[*gk, key_col], how="inner"))
-        q = q.select(
-            *gk,
-            "_n",
-            "_span",
-            size.alias("_size"),
-            *[F.col(c).alias(f"q__{c}") for c in [key_col, *extra]],
-            F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])).alias("_off"),
-            *[_bucket(F.col(c), F.col(f"_lo{i}"), size).alias(f"_qb{i}") for i, c in enumerate(coords)],
-        )
-        q = q.select("*", *[(F.col(f"_qb{i}") + F.col("_off")[i]).alias(f"_b{i}") for i in range(d)])
-        pairs = q.join(cand, on=[*gk, *[f"_b{i}" for i in range(d)]], how="inner").where(
-            F.col(f"q__{key_col}") != F.col(f"c__{key_col}")
-        )
-        dist = distance(lambda c: F.col(f"q__{c}"), lambda c: F.col(f"c__{c}"))
-        pairs = pairs.select(
-            *gk, "_n", "_span", "_size", F.col(f"q__{candidate_col}"), F.col(f"q__{key_col}").alias(key_col), F.col(f"c__{key_col}").alias(nb), dist.alias("distance")
-        )
-        w = Window.partitionBy(*gk, key_col).orderBy("distance", nb)
-        whole = Window.partitionBy(*gk, key_col)
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        k_eff = F.least(F.lit(k), F.col("_n") - F.col(f"q__{candidate_col}").cast("long"))
-        # Finality from window aggregates over the same partitioning as the ranking (no second shuffle).
-        got = F.count(F.lit(1)).over(whole)
-        kd = F.max("distance").over(whole)
-        done_cond = ((got >= k_eff) & (kd * F.lit(float(bound_scale)) <= F.col("_size"))) | (F.col("_size") >= F.col("_span"))
-        round_rows = materialize(
-            ranked.select(*gk, key_col, nb, F.col("rank").cast("int").alias("rank"), "distance", done_cond.alias("_done")), "knn-round"
-        )
-        results.append(round_rows.where(F.col("_done")).drop("_done"))
-        done_keys = round_rows.where(F.col("_done")).select(*gk, key_col).distinct()
-        # Queries with no candidate at all this round have no rows and stay open.
-        queries = materialize(queries.join(done_keys, on=[*gk, key_col], how="left_anti"), "knn-open")
-        round_no += 1
-        if queries.limit(1).count() == 0:
-            break
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    size, open_sites = F.col("_s0"), 1
+    while open_sites:
+        buckets = lambda: [_bucket(F.col(c), F.col(f"_lo{i}"), size).alias(f"_b{i}") for i, c in enumerate(coords)]
+        cand = base.select(*gk, "_keys", *[F.col(c).alias(f"c__{c}") for c in coords], *buckets())
+        q = _join(queries, ext, gk).select(*site, "_n", "_span", size.alias("_size"), F.explode(offsets).alias("_off"), *buckets())
+        q = q.withColumns({f"_b{i}": F.col(f"_b{i}") + F.col("_off")[i] for i in range(d)})
+        near = q.join(cand, on=[*gk, *[f"_b{i}" for i in range(d)]])
+        dist = distance(lambda c: F.col(c), lambda c: F.col(f"c__{c}"))
+        pairs = near.select(*site, "_n", "_span", "_size", dist.alias("distance"), F.explode("_keys").alias(nb))
+        ranked = pairs.withColumn("_r", F.row_number().over(Window.partitionBy(*site).orderBy("distance", nb))).where(F.col("_r") <= wanted)
+        found = ranked.groupBy(*site, "_n", "_span", "_size").agg(F.array_sort(F.collect_list(F.struct("distance", nb))).alias("_near"))
+        sure = F.element_at("_near", -1)["distance"] * F.lit(float(bound_scale)) <= F.col("_size")
+        done = found.where((F.size("_near") >= F.least(F.lit(wanted), F.col("_n"))) & sure | (F.col("_size") >= F.col("_span")))
+        results.append(materialize(done.select(*site, "_near"), "knn-round"))
+        # Sites that met no candidate have no row and stay open.
+        queries = materialize(queries.join(results[-1], on=site, how="left_anti"), "knn-open")
+        open_sites = queries.count()
+        size = F.col("_span") if open_sites <= few else size * 2
+    nearest = functools.reduce(DataFrame.unionByName, results)
+    others = F.slice(F.filter("_near", lambda n: n[nb] != F.col(key_col)), 1, k)
+    return pts.where("_isq").join(nearest, on=site).select(*gk, key_col, F.posexplode(others).alias("_r", "_to")).select(
+        *gk, key_col, F.col(f"_to.{nb}").alias(nb), (F.col("_r") + 1).cast("int").alias("rank"), F.col("_to.distance").alias("distance")
+    )
 
 
 def euclidean(xs: Sequence[str]) -> DistanceFn:

@@ -17,6 +17,7 @@ under the checkpoint folder; every job here reads it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,6 +43,8 @@ BALANCED_DRAWS = 20
 # Feature-subset sizes compared by cross-validation, and the forest size used while comparing.
 TUNING_SUBSETS = ["2", "5", "9"]
 TUNING_TREES = 100
+# Folds whose forests are fitted at the same time.
+SIDE_BY_SIDE = 8
 
 PROFILE_MEDIANS = ["elevation_m", "vpdmax", "canopy_cover", "slope_deg", "severity"]
 PROFILE_SHARES = {"fuel": "fuel_model_group", "vegetation": "vegetation_type_group"}
@@ -311,17 +314,25 @@ def tune_regime_classifier(spark: SparkSession, data_dir: str, folds: int = 5) -
     rows = classifier_rows(spark, data_dir)
     train = materialize(sampling.assign_folds(rows.where(F.col("split") == "train"), "cell_id", "label", folds, SEED), "regime-folds")
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    results = []
-    for subset in TUNING_SUBSETS:
-        scores = []
-        for f in range(folds):
-            fit_rows = train.where(F.col("fold") != f)
-            hold = train.where(F.col("fold") == f)
-            model = forests.fit(
-                fit_rows, "label", CLASSIFIER_NUMERIC, CLASSIFIER_CATEGORICAL, num_trees=TUNING_TREES, features_per_split=subset, seed=SEED
-            )
-            scores.append(evaluator.evaluate(model.predictions(hold)))
-        results.append((subset, sum(scores) / len(scores)))
+
+    def accuracy(trial: tuple[str, int]) -> float:
+        subset, fold = trial
+        model = forests.fit(
+            train.where(F.col("fold") != fold),
+            "label",
+            CLASSIFIER_NUMERIC,
+            CLASSIFIER_CATEGORICAL,
+            num_trees=TUNING_TREES,
+            features_per_split=subset,
+            parts=1,
+            seed=SEED,
+        )
+        return evaluator.evaluate(model.predictions(train.where(F.col("fold") == fold)))
+
+    trials = [(subset, fold) for subset in TUNING_SUBSETS for fold in range(folds)]
+    with ThreadPoolExecutor(max_workers=SIDE_BY_SIDE) as pool:
+        scores = list(pool.map(accuracy, trials))
+    results = [(subset, sum(scores[i * folds : (i + 1) * folds]) / folds) for i, subset in enumerate(TUNING_SUBSETS)]
     best = max(results, key=lambda r: (r[1], -int(r[0])))[0]
     _, test = _fit_and_test(rows, best, CLASSIFIER_TREES)
     test_accuracy = evaluator.evaluate(test)

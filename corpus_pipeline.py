@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from burnscape.llm import decontamination, near_duplicates, packing, quality, secrets
 from burnscape.llm.jobs import tokenizer_file
-from burnscape.session import materialize
+from burnscape.session import materialize, new_path
 from burnscape.sources.tables import table_path
 
 
@@ -38,8 +38,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the documents into training sequences of token ids."""
-    return packing.as_sequences(packing.cut_documents(docs, tokenizer_file()))
+    """Cut the documents into training sequences of token ids, stored in one folder per length."""
+    path = new_path(spark, "sequences")
+    packing.write_buckets(packing.as_sequences(packing.cut_documents(docs, tokenizer_file())), path)
+    return packing.read_buckets(spark, path)
 
 
 STAGES = [

@@ -43,9 +43,51 @@ def test_morans_i_matches_brute_force(spark, smooth):
     assert got.p_value == pytest.approx((b + 1) / 1000, abs=0.03)
 
 
-def test_knn_has_no_cartesian_product(spark):
-    pts = spark.createDataFrame([(i, float(i % 7), float(i // 7)) for i in range(49)], "cell_id long, x double, y double")
-    edges = neighbors.spatial_neighbors(pts, "cell_id", "x", "y", k=8)
-    plan = edges._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan
-    assert edges.count() == 49 * 8
+def _nearest(points, k):
+    """The k nearest others of every point by comparing all pairs."""
+    found = {}
+    for key, x, y in points:
+        order = sorted((((x - u) ** 2 + (y - v) ** 2) ** 0.5, other) for other, u, v in points if other != key)
+        found[key] = [other for _, other in order[:k]]
+    return found
+
+
+def _points(rng, equal):
+    """Two clusters of unlike density, many equal points, and one far outlier."""
+    dense, loose = rng.normal(0, 0.001, (250, 2)), rng.normal(5, 2, (250, 2))
+    rows = [*dense.tolist(), *loose.tolist(), *[[1.0, 1.0]] * equal, [1e9, -1e9]]
+    return [(int(i), *row) for i, row in zip(rng.permutation(len(rows)), rows)]
+
+
+def test_neighbors_with_an_outlier_and_equal_points(spark):
+    points = _points(np.random.default_rng(3), 200)
+    edges = neighbors.spatial_neighbors(spark.createDataFrame(points, "cell_id long, x double, y double"), "cell_id", k=8).collect()
+    found = {}
+    for e in sorted(edges, key=lambda e: (e["cell_id"], e["rank"])):
+        found.setdefault(e["cell_id"], []).append(e["neighbor_cell_id"])
+    assert found == _nearest(points, 8)
+
+
+def test_pairs_grow_with_the_rows(spark, monkeypatch):
+    met = []
+    real = neighbors.materialize
+
+    def stored(rows, name="stage"):
+        if name == "knn-round":
+            met.append(rows)
+        return real(rows, name)
+
+    monkeypatch.setattr(neighbors, "materialize", stored)
+    points = spark.createDataFrame(_points(np.random.default_rng(3), 20_000), "cell_id long, x double, y double")
+    edges = neighbors.spatial_neighbors(points, "cell_id", k=8)
+    assert edges.count() == 8 * points.count()
+    assert len(met) < 40 and all("CartesianProduct" not in r._jdf.queryExecution().executedPlan().toString() for r in met)
+
+
+def test_neighbors_of_small_groups(spark):
+    rows = [("a", 1, 0.0, 0.0), ("b", 2, 0.0, 0.0), ("b", 3, 0.0, 0.0), ("c", 4, 1.0, 0.0), ("c", 5, 2.0, 0.0), ("c", 6, 4.0, 0.0)]
+    edges = neighbors.spatial_neighbors(spark.createDataFrame(rows, "fire string, cell_id long, x double, y double"), "cell_id", k=8, by=["fire"])
+    assert sorted((e["cell_id"], e["neighbor_cell_id"], e["weight"]) for e in edges.collect()) == [
+        (2, 3, 1.0), (3, 2, 1.0), (4, 5, 0.5), (4, 6, 0.5), (5, 4, 0.5), (5, 6, 0.5), (6, 4, 0.5), (6, 5, 0.5)
+    ]
+    assert neighbors.spatial_neighbors(spark.createDataFrame([], "cell_id long, x double, y double"), "cell_id").count() == 0
