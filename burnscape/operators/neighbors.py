@@ -37,14 +37,14 @@ def _bucket(coord: Column, lo: Column, size: Column) -> Column:
     return F.floor((coord - lo) / size).cast("long")
 
 
-#: Steps on the ladder of bucket sizes, each to a quarter, and the sites in a group up to which all buckets are counted.
-LADDER, COUNTED_SITES = 24, 5000
+#: Steps on the ladder of bucket sizes, each to a half, and the sites in a group up to which all buckets are counted.
+LADDER, COUNTED_SITES = 48, 5000
 
 
 def _bucket_sizes(sites: DataFrame, ext: DataFrame, gk: Sequence[str], coords: Sequence[str], k: int) -> DataFrame:
     """``ext`` with ``_s0``: the largest bucket size of each group at which about ``k`` sites share a bucket."""
     level = F.explode(F.sequence(F.lit(0), F.lit(LADDER))).alias("_j")
-    ids = [_bucket(F.col(c), F.col(f"_lo{i}"), F.col("_span") / F.pow(F.lit(4.0), F.col("_j"))).alias(f"_b{i}") for i, c in enumerate(coords)]
+    ids = [_bucket(F.col(c), F.col(f"_lo{i}"), F.col("_span") / F.pow(F.lit(2.0), F.col("_j"))).alias(f"_b{i}") for i, c in enumerate(coords)]
     # Of n sites, one bucket in n / COUNTED_SITES is counted, chosen by its own place, so that its count is whole.
     share = F.greatest(F.lit(1), F.least(F.floor(F.col("_n") / COUNTED_SITES), F.lit(LADDER + 1)))
     buckets = [f"_b{i}" for i in range(len(coords))]
@@ -55,7 +55,7 @@ def _bucket_sizes(sites: DataFrame, ext: DataFrame, gk: Sequence[str], coords: S
     crowded = seen.where(F.col("_occ") > F.lit(float(k))).groupBy(*gk).agg(F.max("_j").alias("_j0"))
     joined = ext.join(crowded, on=list(gk), how="left") if gk else ext.crossJoin(crowded)
     level = F.least(F.coalesce(F.col("_j0") + 1, F.lit(0)), F.lit(LADDER))
-    return joined.withColumn("_s0", F.col("_span") / F.pow(F.lit(4.0), level)).drop("_j0")
+    return joined.withColumn("_s0", F.col("_span") / F.pow(F.lit(2.0), level)).drop("_j0")
 
 
 def _join(rows: DataFrame, groups: DataFrame, gk: Sequence[str]) -> DataFrame:

@@ -68,11 +68,34 @@ def boxplot_stats(df: DataFrame, value_col: str = "severity", by: str | Sequence
     )
 
 
-def summary_scalars(df: DataFrame, value_col: str, flag_col: str | None = None, distinct_col: str | None = None) -> DataFrame:
-    """Range of a column, count of a flag and distinct count of another, in one row."""
-    aggs = [F.min(value_col).alias("min"), F.max(value_col).alias("max")]
-    if flag_col:
-        aggs.append(F.sum(F.col(flag_col).cast("long")).alias("flagged"))
-    if distinct_col:
-        aggs.append(F.count_distinct(distinct_col).alias("distinct"))
-    return df.agg(*aggs)
+def column_summary(df: DataFrame, by: str, groups: Sequence[str], numbers: Sequence[str], labels: Sequence[str], sentinel: float = -9999.0) -> DataFrame:
+    """Range, different values, gaps and rarest value of every column, one row per group and column.
+
+    Returns ``by``, ``variable``, ``n`` (rows of the group), ``missing`` (nulls), ``sentinels``
+    (``sentinel`` and numbers that are not finite), ``distinct_values``, ``minimum`` and
+    ``maximum`` (null for labels) and ``smallest_class`` (rows with the rarest value), the last
+    four over all other values.  Every one of ``groups`` has its rows, also without data.
+    """
+    number = lambda c: F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("number"), F.lit(None).cast("string").alias("label"))
+    label = lambda c: F.struct(F.lit(c).alias("variable"), F.lit(None).cast("double").alias("number"), F.col(c).cast("string").alias("label"))
+    values = df.select(by, F.inline(F.array(*map(number, numbers), *map(label, labels))))
+    # Equal values are counted before anything is shuffled.
+    counts = values.groupBy(by, "variable", "number", "label").agg(F.count("*").alias("rows"))
+    value = F.col("number")
+    missing = value.isNull() & F.col("label").isNull()
+    unusable = F.coalesce((value == sentinel) | F.isnan(value) | (F.abs(value) == float("inf")), F.lit(False))
+    usable = ~missing & ~unusable
+    found = counts.groupBy(by, "variable").agg(
+        F.sum("rows").alias("n"),
+        F.sum(F.when(missing, F.col("rows")).otherwise(0)).alias("missing"),
+        F.sum(F.when(unusable, F.col("rows")).otherwise(0)).alias("sentinels"),
+        F.count_if(usable).alias("distinct_values"),
+        F.min(F.when(usable, value)).alias("minimum"),
+        F.max(F.when(usable, value)).alias("maximum"),
+        F.min(F.when(usable, F.col("rows"))).alias("smallest_class"),
+    )
+    every = df.sparkSession.createDataFrame([(g, v) for g in groups for v in (*numbers, *labels)], f"{by} string, variable string")
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return every.join(found, [by, "variable"], "left").select(
+        by, "variable", *map(zero, ("n", "missing", "sentinels", "distinct_values")), "minimum", "maximum", "smallest_class"
+    )

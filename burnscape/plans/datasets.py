@@ -13,6 +13,8 @@ per-fire loop.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from burnscape.functions.classes import fuel_model_group
 from burnscape.functions.projection import from_albers
 from burnscape.operators import polygon_joins, raster
 from burnscape.operators.prepare import add_life_form
-from burnscape.session import new_path
+from burnscape.session import checkpoint_dir
 from burnscape.sources import tables
-from burnscape.sources.files import read_csv, write_csv
+from burnscape.sources.files import publish_csv, read_published_csv, write_csv
 
 LANDSCAPE_LAYERS = ["fuel_model", "vegetation_type", "canopy_cover", "slope_deg", "aspect_deg", "elevation_m"]
 CLIMATE_LAYERS = ["ppt", "tmax", "vpdmax"]
@@ -301,17 +303,21 @@ def write_pixel_dataset(spark: SparkSession, data_dir: str, out_path: str) -> No
     write_csv(build_pixel_dataset(spark, data_dir), out_path)
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder under the checkpoint folder that holds a table built from ``data_dir``, the same in every run."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/burnscape-{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
 def stored_grid_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell table, written as headed CSV under the checkpoint folder and read back."""
-    return _through_csv(build_grid_dataset(spark, data_dir), "grid-dataset")
+    """The cell table, written as headed CSV in place of the last run's, and read back."""
+    return _through_csv(build_grid_dataset(spark, data_dir), stored_table(spark, data_dir, "grid-dataset"))
 
 
 def stored_pixel_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pixel table, written as headed CSV under the checkpoint folder and read back."""
-    return _through_csv(build_pixel_dataset(spark, data_dir), "pixel-dataset")
+    """The pixel table, written as headed CSV in place of the last run's, and read back."""
+    return _through_csv(build_pixel_dataset(spark, data_dir), stored_table(spark, data_dir, "pixel-dataset"))
 
 
-def _through_csv(df: DataFrame, name: str) -> DataFrame:
-    path = new_path(df.sparkSession, name)
-    write_csv(df, path)
-    return read_csv(df.sparkSession, path, df.schema)
+def _through_csv(df: DataFrame, folder: str) -> DataFrame:
+    publish_csv(df, folder)
+    return read_published_csv(df.sparkSession, folder, df.schema)

@@ -154,3 +154,12 @@ def roc_curve_vpd(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc_vpd(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of VPD as a severe-fire score per held-out fire and pooled."""
     return evaluate.roc_auc(stored_new_fires(spark, data_dir), "vpdmax")
+
+
+def observations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range, different values, gaps and smallest class of every column of the cell and pixel tables."""
+    numbers = [
+        "severity", "ppt", "tmax", "vpdmax", "fuel_model", "vegetation_type", "canopy_cover",
+        "slope_deg", "aspect_deg", "elevation_m", "treated", "x", "y",
+    ]
+    return summaries.column_summary(observations_union(spark, data_dir), "source", ["cells", "pixels"], numbers, ["fire"])

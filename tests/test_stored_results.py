@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from burnscape.operators import summaries
 from burnscape.plans import datasets, observations, regimes
 from burnscape.sources import tables
+from burnscape.sources.files import read_published_csv
 
 
 def test_replaced_table_gives_new_results(spark, data_root, tmp_path):
@@ -39,3 +41,31 @@ def test_report_adds_up_to_the_prepared_rows(spark, data_root):
     kept = {r.fire: r["count"] for r in observations.stored_observations(spark, source).groupBy("fire").count().collect()}
     assert all(r.rows_in == r.rows_trimmed + r.rows_dropped + r.rows_out for r in report.values())
     assert {f: r.rows_out for f, r in report.items() if r.rows_out} == kept
+
+
+def test_a_rerun_replaces_the_built_table(spark, data_root, tmp_path):
+    source, copy = str(data_root / "sf0.001"), str(tmp_path)
+    for name in ("raster_catalog", "raster_tiles", "treatment_polygons", "vegetation_lookup"):
+        spark.read.parquet(tables.table_path(source, name)).write.parquet(tables.table_path(copy, name))
+    first = datasets.stored_grid_dataset(spark, copy)
+    catalog = spark.read.parquet(tables.table_path(source, "raster_catalog"))
+    gone = first.first().fire
+    renamed = F.when(F.col("fire") == gone, "Elsewhere_2020").otherwise(F.col("fire"))
+    catalog.withColumn("fire", renamed).write.mode("overwrite").parquet(tables.table_path(copy, "raster_catalog"))
+    second = datasets.stored_grid_dataset(spark, copy)
+    folder = datasets.stored_table(spark, copy, "grid-dataset")
+    latest = read_published_csv(spark, folder, second.schema)
+    assert latest.count() == second.count() > 0 and latest.where(F.col("fire") == gone).count() == 0
+    assert first.where(F.col("fire") == gone).count() > 0  # what was read before stays whole
+
+
+def test_summary_of_columns(spark):
+    values = [("cells", 1.0, "a"), ("cells", 1.0, "a"), ("cells", 3.5, "b"), ("cells", -9999.0, None), ("cells", None, "b"), ("cells", float("nan"), "b"), ("cells", float("-inf"), "b")]
+    table = spark.createDataFrame(values, "source string, v double, fire string")
+    rows = {(r.source, r.variable): tuple(r)[2:] for r in summaries.column_summary(table, "source", ["cells", "pixels"], ["v"], ["fire"]).collect()}
+    assert rows == {
+        ("cells", "v"): (7, 1, 3, 2, 1.0, 3.5, 1),
+        ("cells", "fire"): (7, 1, 0, 2, None, None, 2),
+        ("pixels", "v"): (0, 0, 0, 0, None, None, None),
+        ("pixels", "fire"): (0, 0, 0, 0, None, None, None),
+    }
