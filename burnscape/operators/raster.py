@@ -13,14 +13,18 @@ indexed.  The catalog is one row per raster and joins as a small table.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest raster, in bytes of its pixels, whose tiles are sent to every executor.
+# Most bytes of pixels whose tiles are sent to every executor.
 BROADCAST_BYTES = 64 << 20
 
+#: What two rasters share whose pixels lie on each other.
+GRID = ["x0", "y0", "pixel_w", "pixel_h", "width", "height", "tile_size"]
+
 
 def valid_catalog(catalog: DataFrame) -> DataFrame:
     """Catalog rows with a positive size, pixel size and tile size."""
@@ -110,9 +114,9 @@ def thin_valid_pixels(
     by ranking pixels: for every line of every tile (one raster row inside one
     tile column) the valid pixels are counted from the array; running sums over
     raster rows and, within a row, over tile columns give each line's offset.
-    A pixel's number is its line offset plus the valid pixels before it in the
-    line, so pixels are numbered where the tile sits and only kept pixels are
-    produced.
+    A pixel's number is its line offset plus its place among the line's valid
+    pixels, so each line is read once where the tile sits and only kept pixels
+    are produced.
     """
     cat = valid_catalog(catalog).where(F.col("layer") == F.lit(layer)).select(
         "raster_id", "fire", "x0", "y0", "pixel_w", "pixel_h", "width", "height", "tile_size", "nodata"
@@ -165,37 +169,32 @@ def thin_valid_pixels(
     offs = seg.join(row_off, on=["raster_id", "row"], how="inner").select(
         "raster_id", "tile_row", "tile_col", "line", (F.col("_soff") + F.col("_roff")).alias("_off")
     )
-    per_tile = offs.groupBy("raster_id", "tile_row", "tile_col").agg(
-        F.map_from_entries(F.collect_list(F.struct("line", "_off"))).alias("_offs")
-    )
+    per_tile = offs.groupBy("raster_id", "tile_row", "tile_col").agg(F.collect_list(F.struct("line", "_off")).alias("_lines"))
     tt = t.join(per_tile, on=["raster_id", "tile_row", "tile_col"], how="inner")
 
-    def numbered(p: Column) -> Column:
-        line = F.floor(p / ts).cast("int")
-        cin = (p % ts).cast("int")
-        v = F.try_element_at(F.col("values"), p + 1)
-        before = F.size(F.filter(F.slice(F.col("values"), line * ts + 1, cin), valid))
-        return F.struct(
-            (F.col("tile_row") * ts + line).alias("row"),
-            (F.col("tile_col") * ts + cin).alias("col"),
-            v.alias("v"),
-            (F.try_element_at(F.col("_offs"), line) + before).alias("num"),
+    def kept(line: Column) -> Column:
+        cells = F.transform(
+            F.slice("values", line["line"] * ts + 1, F.greatest(ncols, F.lit(0))), lambda v, c: F.struct(c.alias("col"), v.alias("v"))
+        )
+        counted = F.filter(cells, lambda s: valid(s["v"]))
+        picked = F.filter(counted, lambda s, i: (line["_off"] + i) % every == 0)
+        return F.transform(
+            picked,
+            lambda s, i: F.struct(
+                (F.col("tile_row") * ts + line["line"]).alias("row"),
+                (F.col("tile_col") * ts + s["col"]).alias("col"),
+                s["v"].alias("v"),
+                (F.ceil(line["_off"] / every) + i).alias("seq"),
+            ),
         )
 
-    kept = F.filter(
-        F.transform(F.sequence(F.lit(0), ts * ts - 1), numbered),
-        lambda s: (s["row"] < F.col("height"))
-        & (s["col"] < F.col("width"))
-        & valid(s["v"])
-        & (s["num"] % F.lit(every) == 0),
-    )
-    px = tt.select("raster_id", "fire", "x0", "y0", "pixel_w", "pixel_h", F.explode(kept).alias("p"))
+    px = tt.select("raster_id", "fire", "x0", "y0", "pixel_w", "pixel_h", F.explode(F.flatten(F.transform("_lines", kept))).alias("p"))
     return px.select(
         "raster_id",
         "fire",
         F.col("p.row").cast("int").alias("row"),
         F.col("p.col").cast("int").alias("col"),
-        (F.col("p.num") / F.lit(every)).cast("long").alias("seq"),
+        F.col("p.seq").cast("long").alias("seq"),
         (F.col("x0") + (F.col("p.col") + F.lit(0.5)) * F.col("pixel_w")).alias("x"),
         (F.col("y0") - (F.col("p.row") + F.lit(0.5)) * F.col("pixel_h")).alias("y"),
         F.col("p.v").alias(value_name),
@@ -236,35 +235,6 @@ def make_grid(catalog: DataFrame, cell_size: float = 3000.0, layer: str = "sever
     )
 
 
-def _sample(asked: DataFrame, points: DataFrame, key_cols: Sequence[str], x_col: str, y_col: str, names: Sequence[str], catalog: DataFrame, tiles: DataFrame, cast: str) -> DataFrame:
-    cat = valid_catalog(catalog).select(
-        F.col("raster_id").alias("sample_raster"), "x0", "y0", "pixel_w", "pixel_h", "width", "height", "tile_size", "nodata"
-    )
-    a = asked.join(cat, on="sample_raster", how="left")
-    col = F.floor((F.col(x_col) - F.col("x0")) / F.col("pixel_w")).cast("long")
-    row = F.floor((F.col("y0") - F.col(y_col)) / F.col("pixel_h")).cast("long")
-    a = a.select("*", col.alias("_col"), row.alias("_row"))
-    inside = (F.col("_col") >= 0) & (F.col("_col") < F.col("width")) & (F.col("_row") >= 0) & (F.col("_row") < F.col("height"))
-    ts = F.col("tile_size")
-    a = a.select(
-        *key_cols,
-        "name",
-        "sample_raster",
-        "nodata",
-        F.when(inside, F.floor(F.col("_row") / ts)).cast("int").alias("tile_row"),
-        F.when(inside, F.floor(F.col("_col") / ts)).cast("int").alias("tile_col"),
-        F.when(inside, (F.col("_row") % ts) * ts + (F.col("_col") % ts) + 1).cast("int").alias("_idx"),
-    )
-    t = tiles.select(F.col("raster_id").alias("sample_raster"), "tile_row", "tile_col", "values")
-    j = a.join(t, on=["sample_raster", "tile_row", "tile_col"], how="left")
-    v = F.try_element_at(F.col("values"), F.col("_idx"))
-    v = F.when(pixel_valid(v, F.col("nodata")), v)
-    vals = j.select(*key_cols, "name", v.alias("_v"))
-    wide = vals.groupBy(*key_cols).pivot("name", list(names)).agg(F.first("_v", ignorenulls=True))
-    out = points.select(*key_cols).join(wide, on=list(key_cols), how="left")
-    return out.select(*key_cols, *[F.col(n).cast(cast).alias(n) for n in names])
-
-
 def sample_raster(
     points: DataFrame, x_col: str, y_col: str, raster_id: str, name: str, catalog: DataFrame, tiles: DataFrame
 ) -> DataFrame:
@@ -299,43 +269,50 @@ def sample_raster(
 
 def sample_layers(
     points: DataFrame,
-    key_cols: Sequence[str],
     x_col: str,
     y_col: str,
-    layers: dict[str, str],
-    catalog: DataFrame,
+    layers: DataFrame,
+    names: Sequence[str],
     tiles: DataFrame,
+    by: Sequence[str] = (),
     cast: str = "double",
 ) -> DataFrame:
-    """Sample fixed rasters (output name -> raster_id) at every point.
+    """``points`` with one column per name: the value of that layer's pixel at (x, y).
 
-    One output row per point (key), one column per layer: the value of the
-    pixel containing (x, y), null when outside the raster, the tile is not
-    stored, or the value is nodata or NaN.
+    ``layers`` holds catalog rows with their output ``name`` and the ``by`` columns, shared
+    with ``points``, that choose among several rasters of a layer, such as a month.  Values are
+    null outside the raster, where no tile is stored, and for nodata and NaN.
+
+    Layers on the same grid are read through one address: their tiles lie side by side in one
+    row, so points are neither copied per layer nor joined back.  Each distinct grid costs one
+    join, for which tiles are broadcast if all their rasters stay under ``BROADCAST_BYTES``.
     """
-    names = list(layers)
-    req = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(r).alias("sample_raster")) for n, r in layers.items()])
-    asked = points.select(*key_cols, x_col, y_col, F.explode(req).alias("_r")).select(
-        *key_cols, x_col, y_col, F.col("_r.name").alias("name"), F.col("_r.sample_raster").alias("sample_raster")
-    )
-    return _sample(asked, points, key_cols, x_col, y_col, names, catalog, tiles, cast)
+    layers = valid_catalog(layers)
+    grids = layers.groupBy(*GRID).count().collect()
+    kept = [c for c in points.columns if c not in names]
+    out = points.select(*kept, *[F.lit(None).cast("double").alias(n) for n in names])
+    for grid in grids:
+        same = functools.reduce(Column.__and__, [F.col(c) == F.lit(grid[c]) for c in GRID])
+        stored = tiles.join(layers.where(same).select(*by, "raster_id", "name", "nodata"), "raster_id")
+        address = [*by, F.col("tile_row").alias("_tile_row"), F.col("tile_col").alias("_tile_col")]
+        tile = F.struct("values", "nodata")
+        beside = stored.groupBy(*address).agg(*[F.first(F.when(F.col("name") == n, tile), ignorenulls=True).alias(f"_tile_{n}") for n in names])
+        if grid["count"] * grid.width * grid.height * 8 <= BROADCAST_BYTES:
+            beside = F.broadcast(beside)
+        col = F.floor((F.col(x_col) - F.lit(grid.x0)) / F.lit(grid.pixel_w))
+        row = F.floor((F.lit(grid.y0) - F.col(y_col)) / F.lit(grid.pixel_h))
+        inside = col.between(0, grid.width - 1) & row.between(0, grid.height - 1)
+        size = grid.tile_size
+        asked = out.select(
+            "*",
+            F.when(inside, F.floor(row / size)).cast("int").alias("_tile_row"),
+            F.when(inside, F.floor(col / size)).cast("int").alias("_tile_col"),
+            ((row % size) * size + col % size + 1).cast("int").alias("_at"),
+        )
 
+        def value(name: str) -> Column:
+            found = F.try_element_at(F.col(f"_tile_{name}.values"), F.col("_at"))
+            return F.coalesce(F.col(name), F.when(pixel_valid(found, F.col(f"_tile_{name}.nodata")), found)).alias(name)
 
-def sample_by_key(
-    points: DataFrame,
-    key_cols: Sequence[str],
-    x_col: str,
-    y_col: str,
-    requests: DataFrame,
-    names: Sequence[str],
-    catalog: DataFrame,
-    tiles: DataFrame,
-    cast: str = "double",
-) -> DataFrame:
-    """Sample rasters chosen per point: ``requests`` holds join columns shared with
-    ``points`` plus ``name`` and ``sample_raster`` (null when there is none)."""
-    join_keys = [c for c in requests.columns if c not in ("name", "sample_raster")]
-    asked = points.select(*key_cols, x_col, y_col, *[c for c in join_keys if c not in key_cols]).join(
-        requests, on=join_keys, how="inner"
-    )
-    return _sample(asked, points, key_cols, x_col, y_col, names, catalog, tiles, cast)
+        out = asked.join(beside, [*by, "_tile_row", "_tile_col"], "left").select(*kept, *[value(n) for n in names])
+    return out.select(*kept, *[F.col(n).cast(cast).alias(n) for n in names])

@@ -22,7 +22,7 @@ from burnscape.functions.classes import fuel_model_group
 from burnscape.functions.projection import from_albers
 from burnscape.operators import polygon_joins, raster
 from burnscape.operators.prepare import add_life_form
-from burnscape.session import checkpoint_dir
+from burnscape.session import checkpoint_dir, materialize
 from burnscape.sources import tables
 from burnscape.sources.files import publish_csv, read_published_csv, write_csv
 
@@ -142,38 +142,37 @@ def sample_severity_at_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_at_cells(grid: DataFrame, catalog: DataFrame, tiles: DataFrame) -> DataFrame:
-    ll = cell_lonlat(grid)
-    rasters = climate_rasters(catalog, fire_months(catalog))
-    req = rasters.select(
-        "raster_id",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"{c}_raster").alias("sample_raster")) for c in CLIMATE_LAYERS])).alias("r"),
-    ).select("raster_id", "r.name", "r.sample_raster")
-    return raster.sample_by_key(ll, ["raster_id", "ix", "iy"], "lon", "lat", req, CLIMATE_LAYERS, catalog, tiles)
+    """``grid`` with its centres' ``lon`` and ``lat`` and the climate there in the fire's month."""
+    lon, lat = from_albers(F.col("cx"), F.col("cy"))
+    months = fire_months(catalog).select("raster_id", "fire_month").dropDuplicates(["raster_id"])
+    layers = catalog.where(F.col("layer").isin(*CLIMATE_LAYERS)).withColumns({"name": F.col("layer"), "fire_month": F.col("yyyymm")})
+    cells = grid.join(months, "raster_id", "left").withColumns({"lon": lon, "lat": lat})
+    return raster.sample_layers(cells, "lon", "lat", layers, CLIMATE_LAYERS, tiles, by=["fire_month"])
 
 
 def sample_climate_at_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire-month precipitation, temperature and VPD at each cell centre."""
     cat, tiles = _inputs(spark, data_dir)
-    return climate_at_cells(raster.make_grid(cat, CELL_SIZE), cat, tiles)
+    return climate_at_cells(raster.make_grid(cat, CELL_SIZE), cat, tiles).select("raster_id", "ix", "iy", *CLIMATE_LAYERS)
 
 
-def landscape_at(points: DataFrame, keys: list[str], x: str, y: str, catalog: DataFrame, tiles: DataFrame) -> DataFrame:
-    layers = {layer: f"lf_{layer}" for layer in LANDSCAPE_LAYERS}
-    return raster.sample_layers(points, keys, x, y, layers, catalog, tiles, cast="int")
+def landscape_at(points: DataFrame, x: str, y: str, catalog: DataFrame, tiles: DataFrame) -> DataFrame:
+    """``points`` with the six landscape layers at (x, y)."""
+    wanted = catalog.where(F.col("raster_id").isin([f"lf_{layer}" for layer in LANDSCAPE_LAYERS]))
+    layers = wanted.withColumn("name", F.substring_index("raster_id", "lf_", -1))
+    return raster.sample_layers(points, x, y, layers, LANDSCAPE_LAYERS, tiles, cast="int")
 
 
 def sample_landscape_at_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six landscape layers at each cell centre."""
     cat, tiles = _inputs(spark, data_dir)
-    grid = raster.make_grid(cat, CELL_SIZE)
-    return landscape_at(grid, ["raster_id", "ix", "iy"], "cx", "cy", cat, tiles)
+    return landscape_at(raster.make_grid(cat, CELL_SIZE), "cx", "cy", cat, tiles).select("raster_id", "ix", "iy", *LANDSCAPE_LAYERS)
 
 
 def sample_landscape_at_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six landscape layers at each thinned held-out pixel."""
     cat, tiles = _inputs(spark, data_dir)
-    px = raster.thin_valid_pixels(cat, tiles)
-    return landscape_at(px, ["raster_id", "row", "col"], "x", "y", cat, tiles)
+    return landscape_at(raster.thin_valid_pixels(cat, tiles), "x", "y", cat, tiles).select("raster_id", "row", "col", *LANDSCAPE_LAYERS)
 
 
 def polygon_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,13 +236,9 @@ GRID_COLUMNS = [
 def grid_dataset(catalog: DataFrame, tiles: DataFrame, polys: DataFrame, lookup: DataFrame) -> DataFrame:
     grid = raster.make_grid(catalog, CELL_SIZE)
     keys = ["raster_id", "ix", "iy"]
-    sev = severity_at_cells(grid, catalog, tiles).select(*keys, "severity")
-    clim = climate_at_cells(grid, catalog, tiles)
-    land = landscape_at(grid, keys, "cx", "cy", catalog, tiles)
-    treat = cells_treated(grid, polys)
-    ll = cell_lonlat(grid).select(*keys, F.col("lon").alias("x"), F.col("lat").alias("y"))
-    out = grid.select(*keys, "fire")
-    for part in (sev, clim, land, treat, ll):
+    sampled = landscape_at(climate_at_cells(grid, catalog, tiles), "cx", "cy", catalog, tiles)
+    out = sampled.withColumnsRenamed({"lon": "x", "lat": "y"})
+    for part in (severity_at_cells(grid, catalog, tiles).select(*keys, "severity"), cells_treated(grid, polys)):
         out = out.join(part, on=keys, how="left")
     return _groups(out, lookup).select(*GRID_COLUMNS)
 
@@ -266,20 +261,12 @@ PIXEL_COLUMNS = [
 
 def pixel_dataset(catalog: DataFrame, tiles: DataFrame, polys: DataFrame, lookup: DataFrame, month: str = HELD_OUT_MONTH) -> DataFrame:
     keys = ["raster_id", "row", "col"]
-    px = raster.thin_valid_pixels(catalog, tiles)
+    # Stored, as both the samples and the polygon search start from it.
+    px = materialize(raster.thin_valid_pixels(catalog, tiles), "thinned")
     lon, lat = from_albers(F.col("x"), F.col("y"))
-    ll = px.select(*keys, lon.alias("lon"), lat.alias("lat"))
-    clim_ids = catalog.where(F.col("layer").isin(*CLIMATE_LAYERS) & (F.col("yyyymm") == F.lit(month)))
-    req = clim_ids.groupBy("layer").agg(F.first("raster_id").alias("sample_raster")).select(
-        F.col("layer").alias("name"), "sample_raster"
-    )
-    req = F.broadcast(req.withColumn("_one", F.lit(1)))
-    clim = raster.sample_by_key(ll.withColumn("_one", F.lit(1)), keys, "lon", "lat", req, CLIMATE_LAYERS, catalog, tiles)
-    land = landscape_at(px, keys, "x", "y", catalog, tiles)
-    treat = points_treated(px, keys, polys)
-    out = px.select(*keys, "fire", "severity", "x", "y")
-    for part in (clim, land, treat):
-        out = out.join(part, on=keys, how="left")
+    climate = catalog.where(F.col("layer").isin(*CLIMATE_LAYERS) & (F.col("yyyymm") == F.lit(month))).withColumn("name", F.col("layer"))
+    sampled = raster.sample_layers(px.withColumns({"lon": lon, "lat": lat}), "lon", "lat", climate, CLIMATE_LAYERS, tiles)
+    out = landscape_at(sampled, "x", "y", catalog, tiles).join(points_treated(px, keys, polys), keys, "left")
     return _groups(out, lookup).select(*PIXEL_COLUMNS)
 
 
