@@ -1,4 +1,4 @@
-"""Jobs over whole rasters: large burnt openings, severe-fire risk and treatment outcomes."""
+"""Jobs over whole rasters: burnt openings, forest that cannot reseed itself, fire weather, risk and treatment outcomes."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from burnscape.functions import polygons as poly
 from burnscape.functions.classes import SEVERE_THRESHOLD, SEVERITY_CLASSES, fuel_model_group
 from burnscape.functions.projection import from_albers
 from burnscape.operators import polygon_joins, raster
+from burnscape.operators.neighbors import euclidean, grid_knn
 from burnscape.operators.patches import high_patches
-from burnscape.plans.datasets import CELL_SIZE, CLIMATE_LAYERS, ignition_date
+from burnscape.operators.prepare import add_life_form
+from burnscape.plans.datasets import CELL_SIZE, CLIMATE_LAYERS, fire_months, ignition_date
 from burnscape.plans.risk import RISK_FEATURES, fitted_risk_model, score
 from burnscape.session import materialize
 from burnscape.sources import tables
@@ -124,3 +126,71 @@ def treatment_outcomes_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.raster_tiles(spark, data_dir),
         tables.treatment_polygons(spark, data_dir),
     )
+
+
+def reseeding(catalog: DataFrame, tiles: DataFrame, lookup: DataFrame, reach: float = 120.0) -> DataFrame:
+    """Per fire, severely burnt forest and the part farther than ``reach`` metres from surviving forest."""
+    pixels = raster.raster_to_points(catalog, tiles)
+    vegetation = catalog.where("raster_id = 'lf_vegetation_type'").withColumn("name", F.lit("vegetation_type"))
+    covered = add_life_form(raster.sample_layers(pixels, "x", "y", vegetation, ["vegetation_type"], tiles, cast="int"), lookup)
+    size = raster.valid_catalog(catalog).select("raster_id", "pixel_w", "pixel_h", (F.col("pixel_w") * F.col("pixel_h") / 10000).alias("_ha")).distinct()
+    burnt = F.col("severity") > SEVERITY_CLASSES[-1][1]
+    forest = covered.where(F.lower(F.trim("vegetation_type_group")) == "tree").join(size, "raster_id").select(
+        "raster_id", "fire", "_ha", burnt.alias("_burnt"), (~burnt).alias("_seeds"),
+        (F.col("row").cast("long") * (1 << 31) + F.col("col")).alias("pixel"),
+        # Counted from the corner, so that distances along rows and columns are exact.
+        (F.col("col") * F.col("pixel_w")).alias("east"), (F.col("row") * F.col("pixel_h")).alias("south"),
+    )
+    forest = materialize(forest, "forest")
+    place = ["east", "south"]
+    nearest = grid_knn(forest, ["raster_id"], "pixel", place, 1, euclidean(place), query_col="_burnt", candidate_col="_seeds")
+    lost = forest.where("_burnt").join(nearest.select("raster_id", "pixel", "distance"), ["raster_id", "pixel"], "left")
+    beyond = F.col("distance").isNull() | (F.col("distance") > reach)
+    return lost.groupBy("raster_id", "fire").agg(
+        (F.count("*") * F.first("_ha")).alias("burnt_ha"),
+        (F.count_if(beyond) * F.first("_ha")).alias("beyond_ha"),
+        F.avg("distance").alias("mean_distance"),
+        F.max("distance").alias("max_distance"),
+    )
+
+
+def forest_beyond_seed_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severely burnt forest too far from surviving trees to reseed itself, to plan replanting."""
+    return reseeding(
+        tables.raster_catalog(spark, data_dir), tables.raster_tiles(spark, data_dir), tables.vegetation_lookup(spark, data_dir)
+    )
+
+
+def climate_anomalies(catalog: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Climate of each fire's ignition month against the same calendar month of the other years."""
+    fires = fire_months(catalog).select("raster_id", "fire", F.col("ignition_month").alias("month")).dropDuplicates(["raster_id"])
+    layers = catalog.where(F.col("layer").isin(CLIMATE_LAYERS)).withColumns({"name": F.col("layer"), "stored_month": F.col("yyyymm")})
+    stored = layers.select("stored_month").distinct()
+    asked = fires.join(stored, F.substring("month", 5, 2) == F.substring("stored_month", 5, 2)).select("raster_id", "stored_month")
+    lon, lat = from_albers(F.col("cx"), F.col("cy"))
+    # Cells are few beside pixels, so each meets its month of every year.
+    cells = raster.make_grid(catalog, CELL_SIZE).select("raster_id", lon.alias("lon"), lat.alias("lat")).join(asked, "raster_id")
+    sampled = raster.sample_layers(cells, "lon", "lat", layers, CLIMATE_LAYERS, tiles, by=["stored_month"])
+    means = sampled.groupBy("raster_id", "stored_month").agg(*[F.avg(c).alias(c) for c in CLIMATE_LAYERS])
+    values = means.unpivot(["raster_id", "stored_month"], CLIMATE_LAYERS, "variable", "_v").dropna(subset=["_v"])
+    rows = fires.withColumn("variable", F.explode(F.array(*[F.lit(c) for c in CLIMATE_LAYERS])))
+    own = F.col("stored_month") == F.col("month")
+    other = F.when(~own, F.col("_v"))
+    years = rows.join(values, ["raster_id", "variable"], "left").groupBy("raster_id", "fire", "variable", "month").agg(
+        F.max(F.when(own, F.col("_v"))).alias("value"),
+        F.count(other).alias("years"),
+        F.avg(other).alias("normal"),
+        F.when(F.min(other) < F.max(other), F.stddev_samp(other)).alias("_spread"),
+        F.collect_list(other).alias("_others"),
+    )
+    anomaly = F.col("value") - F.col("normal")
+    greater = F.size(F.filter("_others", lambda v: v > F.col("value")))
+    return years.select(
+        "raster_id", "fire", "variable", "month", "value", "years", "normal", anomaly.alias("anomaly"),
+        (anomaly / F.col("_spread")).alias("z_score"), F.when(F.col("value").isNotNull(), greater + 1).alias("rank"),
+    )
+
+
+def fire_climate_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusually hot, dry or wet each fire's ignition month was."""
+    return climate_anomalies(tables.raster_catalog(spark, data_dir), tables.raster_tiles(spark, data_dir))

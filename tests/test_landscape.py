@@ -8,30 +8,8 @@ import pytest
 from burnscape.operators import neighbors
 from burnscape.operators.patches import high_patches, label_pieces
 from burnscape.plans import landscape
-from burnscape.sources.tables import RASTER_CATALOG, RASTER_TILES, TREATMENT_POLYGONS
-
-NODATA = -9999.0
-
-
-def _raster(spark, grids, tile, **more):
-    """Catalog and tiles of rasters given as {raster_id: (layer, grid)}, 30 m pixels from (0, 0) down."""
-    catalog, tiles = [], []
-    for name, (layer, grid) in grids.items():
-        height, width = grid.shape
-        row = dict(
-            raster_id=name, layer=layer, fire=name if layer == "severity" else None, yyyymm=None, path="a", crs="m", x0=0.0, y0=0.0,
-            pixel_w=30.0, pixel_h=30.0, width=width, height=height, tile_size=tile, nodata=NODATA,
-        )
-        row.update(more.get(name, {}))
-        catalog.append(tuple(row[f.name] for f in RASTER_CATALOG.fields))
-        padded = np.pad(grid, ((0, -height % tile), (0, -width % tile)), constant_values=NODATA)
-        for r in range(0, height, tile):
-            for c in range(0, width, tile):
-                values = [float(v) for v in padded[r : r + tile, c : c + tile].ravel()]
-                cells = dict(raster_id=name, tile_row=r // tile, tile_col=c // tile, values=values)
-                tiles.append(tuple(cells[f.name] for f in RASTER_TILES.fields))
-    return spark.createDataFrame(catalog, RASTER_CATALOG), spark.createDataFrame(tiles, RASTER_TILES)
-
+from burnscape.sources.tables import TREATMENT_POLYGONS
+from rasters import NODATA, raster_tables
 
 def _flood(grid, above):
     """Patches by walking from pixel to pixel: {first pixel: (pixels, mean)}."""
@@ -56,7 +34,7 @@ def test_patches_match_a_flood_fill_for_any_tile_size(spark, tile):
     rng = np.random.default_rng(3)
     grid = np.where(rng.random((17, 22)) < 0.35, 300.0 + rng.integers(0, 50, (17, 22)), 100.0)
     grid[rng.random(grid.shape) < 0.05] = NODATA
-    catalog, tiles = _raster(spark, {"a": ("severity", grid), "b": ("severity", np.full((3, 3), 10.0))}, tile)
+    catalog, tiles = raster_tables(spark, {"a": ("severity", grid), "b": ("severity", np.full((3, 3), 10.0))}, tile)
     got = {(r.first_row, r.first_col): (r.pixels, r.mean_severity) for r in high_patches(catalog, tiles, 270.0).collect()}
     assert got == _flood(grid, 270.0)
 
@@ -73,7 +51,7 @@ def test_outcomes_count_a_pixel_once_per_kind_and_only_if_treated_before_the_fir
     severity = np.array([[50.0, 150.0, 250.0, 350.0]])
     fuel = np.full((1, 4), 101.0)
     paths = {"s": {"path": "x/ca120200810_20190801_20210801_rdnbr.tif"}, "t": {"path": "x/none_rdnbr.tif"}}
-    catalog, tiles = _raster(spark, {"s": ("severity", severity), "t": ("severity", severity), "lf_fuel_model": ("fuel_model", fuel)}, 4, **paths)
+    catalog, tiles = raster_tables(spark, {"s": ("severity", severity), "t": ("severity", severity), "lf_fuel_model": ("fuel_model", fuel)}, 4, **paths)
 
     def box(key, left, right, kind, done, project="p"):
         ring = [(left, -30.0), (right, -30.0), (right, 0.0), (left, 0.0), (left, -30.0)]
@@ -102,7 +80,7 @@ def test_conditions_need_a_month_with_all_climate_layers(spark):
     months = {"p1": "202001", "t1": "202001", "v1": "202001", "p2": "202002", "t2": "202002"}
     layers = {"p": "ppt", "t": "tmax", "v": "vpdmax"}
     rasters = {name: (layers[name[0]], np.array([[7.0]])) for name in months}
-    catalog, tiles = _raster(
+    catalog, tiles = raster_tables(
         spark, {"lf_elevation_m": ("elevation_m", ground), **rasters}, 4, **{name: {"yyyymm": m, **world} for name, m in months.items()}
     )
     rows = landscape.landscape_conditions(catalog, tiles).collect()
