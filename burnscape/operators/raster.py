@@ -13,7 +13,7 @@ indexed.  The catalog is one row per raster and joins as a small table.
 
 from __future__ import annotations
 
-import functools
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -283,36 +283,37 @@ def sample_layers(
     with ``points``, that choose among several rasters of a layer, such as a month.  Values are
     null outside the raster, where no tile is stored, and for nodata and NaN.
 
-    Layers on the same grid are read through one address: their tiles lie side by side in one
-    row, so points are neither copied per layer nor joined back.  Each distinct grid costs one
-    join, for which tiles are broadcast if all their rasters stay under ``BROADCAST_BYTES``.
+    Layers on the same grid are read through one address, by which points are dealt to tasks
+    once, so they are neither copied per layer nor joined back.  Tiles are broadcast if all
+    rasters of their layer stay under ``BROADCAST_BYTES``.
     """
     layers = valid_catalog(layers)
-    grids = layers.groupBy(*GRID).count().collect()
+    stored = layers.groupBy(*GRID, "name").agg(F.collect_set("raster_id").alias("ids")).orderBy(*GRID, "name").collect()
     kept = [c for c in points.columns if c not in names]
     out = points.select(*kept, *[F.lit(None).cast("double").alias(n) for n in names])
-    for grid in grids:
-        same = functools.reduce(Column.__and__, [F.col(c) == F.lit(grid[c]) for c in GRID])
-        stored = tiles.join(layers.where(same).select(*by, "raster_id", "name", "nodata"), "raster_id")
-        address = [*by, F.col("tile_row").alias("_tile_row"), F.col("tile_col").alias("_tile_col")]
-        tile = F.struct("values", "nodata")
-        beside = stored.groupBy(*address).agg(*[F.first(F.when(F.col("name") == n, tile), ignorenulls=True).alias(f"_tile_{n}") for n in names])
-        if grid["count"] * grid.width * grid.height * 8 <= BROADCAST_BYTES:
-            beside = F.broadcast(beside)
-        col = F.floor((F.col(x_col) - F.lit(grid.x0)) / F.lit(grid.pixel_w))
-        row = F.floor((F.lit(grid.y0) - F.col(y_col)) / F.lit(grid.pixel_h))
-        inside = col.between(0, grid.width - 1) & row.between(0, grid.height - 1)
-        size = grid.tile_size
-        asked = out.select(
+    address = ["_tile_row", "_tile_col"]
+    for grid, same in itertools.groupby(stored, key=lambda r: r[: len(GRID)]):
+        x0, y0, pixel_w, pixel_h, width, height, size = grid
+        col = F.floor((F.col(x_col) - F.lit(x0)) / F.lit(pixel_w))
+        row = F.floor((F.lit(y0) - F.col(y_col)) / F.lit(pixel_h))
+        inside = col.between(0, width - 1) & row.between(0, height - 1)
+        out = out.select(
             "*",
             F.when(inside, F.floor(row / size)).cast("int").alias("_tile_row"),
             F.when(inside, F.floor(col / size)).cast("int").alias("_tile_col"),
             ((row % size) * size + col % size + 1).cast("int").alias("_at"),
         )
-
-        def value(name: str) -> Column:
-            found = F.try_element_at(F.col(f"_tile_{name}.values"), F.col("_at"))
-            return F.coalesce(F.col(name), F.when(pixel_valid(found, F.col(f"_tile_{name}.nodata")), found)).alias(name)
-
-        out = asked.join(beside, [*by, "_tile_row", "_tile_col"], "left").select(*kept, *[value(n) for n in names])
+        for layer in same:
+            chosen = layers.where((F.col("name") == layer.name) & F.col("raster_id").isin(layer.ids))
+            # One raster for each choice, so that points never multiply.
+            chosen = chosen.groupBy(*by).agg(F.min(F.struct("raster_id", F.col("nodata").alias("_nodata"))).alias("_r")).select(*by, "_r.*")
+            tile = tiles.where(F.col("raster_id").isin(layer.ids)).join(F.broadcast(chosen), "raster_id").select(
+                *by, F.col("tile_row").alias("_tile_row"), F.col("tile_col").alias("_tile_col"), F.col("values").alias("_values"), "_nodata"
+            )
+            if len(layer.ids) * width * height * 8 <= BROADCAST_BYTES:
+                tile = F.broadcast(tile)
+            value = F.try_element_at("_values", F.col("_at"))
+            found = F.coalesce(F.col(layer.name), F.when(pixel_valid(value, F.col("_nodata")), value))
+            out = out.join(tile, [*by, *address], "left").withColumn(layer.name, found).drop("_values", "_nodata")
+        out = out.drop(*address, "_at")
     return out.select(*kept, *[F.col(n).cast(cast).alias(n) for n in names])
