@@ -91,3 +91,24 @@ def test_neighbors_of_small_groups(spark):
         (2, 3, 1.0), (3, 2, 1.0), (4, 5, 0.5), (4, 6, 0.5), (5, 4, 0.5), (5, 6, 0.5), (6, 4, 0.5), (6, 5, 0.5)
     ]
     assert neighbors.spatial_neighbors(spark.createDataFrame([], "cell_id long, x double, y double"), "cell_id").count() == 0
+
+
+def test_pairs_are_ranked_where_they_meet(spark, monkeypatch):
+    plans, store = [], neighbors.materialize
+
+    def noted(rows, name):
+        if name == "knn-round":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, name)
+
+    monkeypatch.setattr(neighbors, "materialize", noted)
+    points = spark.range(400).selectExpr("id", "cast(id % 20 as double) x", "cast(id div 20 as double) y")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        assert neighbors.spatial_neighbors(points, "id", k=4).count() == 1600
+    finally:
+        spark.conf.set(limit, before)
+    # Above the join of sites and candidates nothing is shuffled again.
+    assert "Exchange" not in plans[0].split("SortMergeJoin")[0]
