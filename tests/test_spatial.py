@@ -112,3 +112,42 @@ def test_pairs_are_ranked_where_they_meet(spark, monkeypatch):
         spark.conf.set(limit, before)
     # Above the join of sites and candidates nothing is shuffled again.
     assert "Exchange" not in plans[0].split("SortMergeJoin")[0]
+
+
+def test_neighbors_across_blocks(spark, monkeypatch):
+    """Sites move to the blocks that their nearest may be in, not to all places around them."""
+    monkeypatch.setattr(neighbors, "BLOCK", 64)
+    monkeypatch.setattr(neighbors, "DRAWN", 2)
+    rounds, store = [], neighbors.materialize
+
+    def noted(rows, name):
+        stored = store(rows, name)
+        if name == "knn-round":
+            rounds.append(stored)
+        return stored
+
+    monkeypatch.setattr(neighbors, "materialize", noted)
+    rng = np.random.default_rng(5)
+    grid = [(float(i % 30), float(i // 30)) for i in range(900)]
+    rows = [*grid, *rng.normal(12, 0.5, (500, 2)).tolist(), *[(3.0, 3.0)] * 40, (1e7, 5.0)]
+    points = [(int(i), *row) for i, row in zip(rng.permutation(len(rows)), rows)]
+    edges = neighbors.spatial_neighbors(spark.createDataFrame(points, "cell_id long, x double, y double"), "cell_id", k=8).collect()
+    found = {}
+    for e in sorted(edges, key=lambda e: (e["cell_id"], e["rank"])):
+        found.setdefault(e["cell_id"], []).append(e["neighbor_cell_id"])
+    assert found == _nearest(points, 8)
+    assert len(rounds) == 2
+    visits = rounds[0].selectExpr("sum(size(_visits)) v").first().v
+    assert 0 < visits < 3 * len(set(map(tuple, rows)))
+
+
+def test_asking_points_far_from_those_that_serve(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "BLOCK", 32)
+    monkeypatch.setattr(neighbors, "DRAWN", 2)
+    rows = [(i % 3 and "a" or "b", i, float(i % 40), float(i // 40), abs(i % 40 - 20) < 12) for i in range(1600)]
+    points = spark.createDataFrame(rows, "fire string, id long, x double, y double, asks boolean").selectExpr("*", "not asks serves")
+    near = neighbors.grid_knn(points, ["fire"], "id", ["x", "y"], 1, neighbors.euclidean(["x", "y"]), query_col="asks", candidate_col="serves")
+    found = {r["id"]: (r["distance"], r["neighbor_id"]) for r in near.collect()}
+    assert found == {
+        i: min((((x - u) ** 2 + (y - v) ** 2) ** 0.5, j) for g, j, u, v, other in rows if not other and g == f) for f, i, x, y, asks in rows if asks
+    }
