@@ -91,14 +91,16 @@ class GatedNetwork:
         error[np.arange(len(kinds)), kinds] -= 1
         slopes["kind"], slopes["kind_bias"] = flat.T @ error, error.sum(axis=0)
         back = error @ self.weights["kind"].T
-        for kind in np.unique(kinds[kinds < self.shape.open_classes]):
-            at = np.flatnonzero(kinds == kind)
+        order = np.argsort(kinds, kind="stable")
+        bounds = np.searchsorted(kinds[order], np.arange(self.shape.open_classes + 1))
+        for kind in np.flatnonzero(np.diff(bounds)):
+            at = order[bounds[kind] : bounds[kind + 1]]
             inside = np.exp(_log_softmax(flat[at] @ self.weights["word"][kind] + self.weights["word_bias"][kind]))
             inside[np.arange(len(at)), members[at]] -= 1
             slopes["word"][kind], slopes["word_bias"][kind] = flat[at].T @ inside, inside.sum(axis=0)
             back[at] += inside @ self.weights["word"][kind].T
         back = back.reshape(steps, rows, h)
-        carried = np.zeros((rows, h), np.float32)
+        carried, entered = np.zeros((rows, h), np.float32), np.empty((steps, rows, 3 * h), np.float32)
         for step in reversed(range(steps)):
             before, hold, reset, fresh, inner = kept[step]
             carried = carried + back[step]
@@ -107,9 +109,12 @@ class GatedNetwork:
             to_reset = to_fresh * inner * reset * (1 - reset)
             to_entry = np.concatenate([to_hold, to_reset, to_fresh], axis=1)
             to_inner = np.concatenate([to_hold, to_reset, to_fresh * reset], axis=1)
-            np.add.at(slopes["entry"], inputs[step], to_entry)
+            entered[step] = to_entry
             slopes["inner"] += before.T @ to_inner
             carried = carried * hold + to_inner @ self.weights["inner"].T
+        order = np.argsort(inputs, axis=None, kind="stable")
+        seen, first = np.unique(inputs.ravel()[order], return_index=True)
+        slopes["entry"][seen] = np.add.reduceat(entered.reshape(-1, 3 * h)[order], first)
         return {k: s / kinds.size for k, s in slopes.items()}, states[-1]
 
     def learn(self, inputs: np.ndarray, kinds: np.ndarray, members: np.ndarray, passes: int = 2, pace: float = 0.01, part: int = 0, parts: int = 1) -> None:

@@ -6,9 +6,9 @@ words have classes by rank, in which the network also predicts the word.  All ot
 classes by their ending, in which a word's probability follows from its count; each such
 class keeps the share of one count for words never seen.  So every text has a probability.
 
-The network is fitted to a fixed share of the documents, so what it learns from grows with
-the corpus.  They are dealt to shards that learn side by side, and the weights are averaged
-after each round.  Every text is read as a whole: the state is carried from window to window.
+The network is fitted to every document.  They are dealt to shards that learn side by side,
+and the weights are averaged after each round.  Every text is read as a whole: the state is
+carried from window to window.
 """
 
 from __future__ import annotations
@@ -32,16 +32,14 @@ END = "\n"
 #: Words whose counts every worker holds. Counts of other words are joined.
 SHARED_WORDS = 300_000
 OPEN_CLASSES, MEMBERS, ENDINGS = 32, 32, 32
-#: Share of the different documents that the network is fitted to, and how many it is at least.
-FITTED_SHARE, LEAST_FITTED = 1 / 64, 1500
 #: Documents in a shard, about, and the streams they are dealt to.
-SHARD_DOCUMENTS, STREAMS = 500, 32
+SHARD_DOCUMENTS, STREAMS = 4000, 128
 #: Times that the shards' weights are averaged.
 ROUNDS = 8
 #: Learning steps that even a small corpus gets, by reading it again.
 LEAST_STEPS = 300
 _SEED = 42
-_COUNTED_AT_ONCE, _SCORED_AT_ONCE = 300_000, 4000
+_COUNTED_AT_ONCE, _SCORED_AT_ONCE = 300_000, 1000
 
 
 def _texts(docs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -153,27 +151,32 @@ class LanguageModel:
         return result
 
 
+def _classes(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class and member of the words that are these inputs of the network."""
+    ending = inputs - OPEN_CLASSES * MEMBERS
+    return np.where(ending < 0, inputs // MEMBERS, OPEN_CLASSES + ending), np.where(ending < 0, inputs % MEMBERS, 0)
+
+
 def _shards(docs: DataFrame, model: LanguageModel) -> DataFrame | None:
-    """The documents to fit the network to, as one row of coded words a shard; none without documents."""
-    placed = _texts(docs, F.xxhash64("text").alias("place"))
-    hashes = placed.select("place").distinct()
-    least = hashes.orderBy("place").limit(LEAST_FITTED).agg(F.max("place")).first()[0]
-    if least is None:
+    """All documents as the network's inputs, one row a shard; none without documents."""
+    number = -(-docs.count() // SHARD_DOCUMENTS)
+    if not number:
         return None
-    chosen = F.col("place") <= F.lit(max(least, int(FITTED_SHARE * 2**64) - 2**63))
-    shards = -(-hashes.where(chosen).count() // SHARD_DOCUMENTS)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def coded(table: pa.Table) -> pa.Table:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        texts = table.sort_by("place")["text"]
-        words = model.coded(model.places([w for t in texts for w in (*t.as_py().lower().split(), END.encode())]))
-        return pa.table({k: pa.array([v.astype(np.int16).tobytes()], pa.binary()) for k, v in zip(("inputs", "kinds", "members"), words)})
+        for batch in batches:
+            words = ([*text.as_py().lower().split(), END.encode()] for text in batch["text"])
+            inputs = [model.coded(model.places(w))[0].astype(np.int16).tobytes() for w in words]
+            yield pa.RecordBatch.from_arrays([batch["place"], pa.array(inputs, pa.binary())], ["place", "inputs"])
+
+    def joined(table: pa.Table) -> pa.Table:
+        return pa.table({"inputs": pa.array([b"".join(table.sort_by("place")["inputs"].to_pylist())], pa.binary())})
 
-    # Only hashes are compared; the texts that they choose are all that moves.
-    some = placed.where(chosen).groupBy("place").agg(F.first("text").alias("text"))
-    dealt = some.groupBy(F.pmod("place", F.lit(shards)).alias("shard"))
-    return materialize(dealt.applyInArrow(coded, "inputs binary, kinds binary, members binary"), "shards")
+    # By id and text, so that copies of a text are spread and the shards don't depend on the files.
+    placed = _texts(docs, F.xxhash64("doc_id", "text").alias("place")).mapInArrow(coded, "place bigint, inputs binary")
+    return materialize(placed.groupBy(F.pmod("place", F.lit(number)).alias("shard")).applyInArrow(joined, "inputs binary"), "shards")
 
 
 def _fit_network(network: GatedNetwork, shards: DataFrame) -> None:
@@ -185,10 +188,11 @@ def _fit_network(network: GatedNetwork, shards: DataFrame) -> None:
 
         def learned(shard) -> tuple[int, dict]:
             own = deepcopy(shared.value)
-            words = [np.frombuffer(column, np.int16).astype(np.int64) for column in shard]
-            steps = max(2, -(-len(words[0]) // STREAMS))
-            inputs, kinds, members = (np.resize(w, STREAMS * steps).reshape(STREAMS, steps).T for w in words)
-            passes = max(2, -(-LEAST_STEPS * WINDOW // steps))
+            words = np.frombuffer(shard["inputs"], np.int16)
+            steps = max(2, -(-len(words) // STREAMS))
+            inputs = np.resize(words, STREAMS * steps).reshape(STREAMS, steps).T
+            kinds, members = _classes(inputs)
+            passes = -(-LEAST_STEPS * WINDOW // steps)
             own.learn(inputs[:-1], kinds[1:], members[1:], passes, part=part, parts=ROUNDS)
             return 1, {k: np.rint(w * scale).astype(np.int64) for k, w in own.weights.items()}
 
@@ -199,8 +203,7 @@ def _fit_network(network: GatedNetwork, shards: DataFrame) -> None:
 def fit_language_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
     """Fit the model to ``docs``, of which ``counts`` holds the word counts.
 
-    Totals are over all words.  The network sees ``FITTED_SHARE`` of the different documents,
-    chosen by a hash of their texts, or ``LEAST_FITTED`` if those are more.
+    Totals are over all words, and the network learns from every document.
     """
     totals = counts.agg(F.sum("count"), F.count("*")).first()
     first = F.when(F.col("word") == END, 0).otherwise(1)  # the end is always shared
