@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from burnscape.operators.binned_forests import BinnedForest
 from burnscape.operators.forests import Ensemble
 from burnscape.plans.observations import prepared_pixels
 from burnscape.plans.risk import outcome_flags, score
@@ -36,7 +37,7 @@ def score_arriving_pixels(
     spark: SparkSession,
     source_dir: str,
     lookup: DataFrame,
-    model: Ensemble,
+    model: BinnedForest | Ensemble,
     sink_dir: str,
     checkpoint_location: str,
     available_now: bool = False,
