@@ -154,7 +154,7 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     folder = os.environ["TOKENIZER_DIR"]
     aligner = token_alignment.load_aligner(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
-    aligned = token_alignment.align_documents(docs, aligner, token_alignment.count_links(docs, aligner))
+    aligned = token_alignment.align_documents(docs, aligner)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     return aligned.select(*aligned.columns[:-1], digest.alias("groups_sha256"))
 

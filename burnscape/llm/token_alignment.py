@@ -2,9 +2,10 @@
 
 Two tokens are linked where they end at the same byte.  One of them then holds the end of the
 other, so the two vocabularies alone say which pairs can ever be linked: some hundred thousand.
-A minimal perfect hash numbers these pairs without gaps.  A first pass over the documents
-counts links in one dense vector per task, indexed by that number, and the vectors are added
-up as a tree.  A second pass aligns the documents again and looks the counts up.
+A minimal perfect hash numbers these pairs without gaps.  Documents are aligned once and
+stored with the numbers of their links.  These are counted in one dense vector per task,
+indexed by that number, and the vectors are added up as a tree.  Then the counts of each
+document's links are looked up.
 
 Neither tokenizer joins text across the start of white space, so texts are read in chunks of
 white space and what follows it, and a worker aligns each different chunk once.
@@ -16,6 +17,7 @@ import json
 import math
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import accumulate, chain
 from pathlib import Path
@@ -25,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from burnscape.session import materialize
+
 #: White space as Unicode defines it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space and what follows it. Some pieces end in a carriage return, so none begins there.
@@ -229,25 +233,53 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (b.slice(at, _READ_AT_ONCE) for b in batches for at in range(0, b.num_rows, _READ_AT_ONCE))
 
 
-def count_links(docs: DataFrame, aligner: TokenAligner) -> np.ndarray:
-    """How often each possible pair is linked in ``docs``, by its number."""
+def link_tokens(docs: DataFrame, aligner: TokenAligner) -> DataFrame:
+    """``doc_id``, ``n_a``, ``n_b``, ``links`` (pair numbers of 4 bytes) and compressed ``groups`` of every row."""
     shared = docs.sparkSession.sparkContext.broadcast(aligner)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = shared.value
-        totals = np.zeros(len(aligner.pairs.keys), np.int64)
         for part in _in_parts(batches):
-            rows, times = np.unique(np.concatenate(aligner.read(part["text"].to_pylist())), return_counts=True)
-            np.add.at(totals, aligner.links(rows), np.repeat(times, aligner.sizes(rows)[:, 2]))
+            documents = aligner.read(part["text"].to_pylist())
+            rows = np.concatenate(documents)
+            sizes = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(aligner.sizes(rows), axis=0)])
+            passed = sizes[np.cumsum([0, *map(len, documents)])]
+            n_a, n_b, _ = np.diff(passed, axis=0).T
+            flat, ends = aligner.links(rows).astype(np.int32), passed[:, 2].tolist()
+            links = [flat[i:j].tobytes() for i, j in zip(ends, ends[1:])]
+            groups = [zlib.compress(aligner.groups(d).encode(), 1) for d in documents]
+            columns = [part["doc_id"], pa.array(n_a), pa.array(n_b), pa.array(links, pa.binary()), pa.array(groups, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "links", "groups"])
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a bigint, n_b bigint, links binary, groups binary"
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(linked, schema)
+
+
+def _numbers(links: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(links.to_pylist()), np.int32)
+
+
+def _counted(linked: DataFrame, possible: int) -> np.ndarray:
+    """How often each of the ``possible`` pairs stands in ``links``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(possible, np.int64)
+        for batch in batches:
+            totals += np.bincount(_numbers(batch["links"]), minlength=possible)
         yield pa.RecordBatch.from_arrays([pa.array([totals.tobytes()], pa.binary())], ["counts"])
 
-    vectors = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(counted, "counts binary").rdd
+    vectors = linked.select("links").mapInArrow(counted, "counts binary").rdd
     add = lambda total, vector: total + vector
     levels = max(2, math.ceil(math.log(max(vectors.getNumPartitions(), 2), _FAN_IN)))
-    return vectors.map(lambda r: np.frombuffer(r["counts"], np.int64)).treeAggregate(np.zeros(len(aligner.pairs.keys), np.int64), add, add, levels)
+    return vectors.map(lambda r: np.frombuffer(r["counts"], np.int64)).treeAggregate(np.zeros(possible, np.int64), add, add, levels)
+
 
+def count_links(docs: DataFrame, aligner: TokenAligner) -> np.ndarray:
+    """How often each possible pair is linked in ``docs``, by its number."""
+    return _counted(link_tokens(docs, aligner), len(aligner.pairs.keys))
 
-def align_documents(docs: DataFrame, aligner: TokenAligner, counts: np.ndarray) -> DataFrame:
+
+def align_documents(docs: DataFrame, aligner: TokenAligner, counts: np.ndarray | None = None) -> DataFrame:
     """The aligned tokens of every row of ``docs``, and how common their links are.
 
     Returns ``doc_id``; ``n_a`` and ``n_b`` (tokens of the first and the second tokenizer);
@@ -255,30 +287,30 @@ def align_documents(docs: DataFrame, aligner: TokenAligner, counts: np.ndarray)
     ``n_best`` (links than which the second token has none more frequent); ``count_sum``
     (``counts`` over all links); and ``groups``, written as ``a1,a2|b1;a3|b2,b3``.
 
-    Both tokenizers read a space and the text.  Null and empty texts, and those that a
-    tokenizer does not give back byte for byte, have no tokens.
+    ``counts`` are those that ``count_links`` found in other documents; without them links are
+    counted in ``docs``.  Both tokenizers read a space and the text.  Null and empty texts, and
+    those that a tokenizer does not give back byte for byte, have no tokens.
     """
+    linked = link_tokens(docs, aligner)
+    if counts is None:
+        linked = materialize(linked, "linked-tokens")
+        counts = _counted(linked, len(aligner.pairs.keys))
     second = (aligner.pairs.keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
     highest = np.zeros(second.max(initial=0) + 1, np.int64)
     np.maximum.at(highest, second, counts)
-    shared = docs.sparkSession.sparkContext.broadcast((aligner, counts, counts == highest[second]))
+    shared = docs.sparkSession.sparkContext.broadcast(np.column_stack([counts == highest[second], counts]))
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
 
-    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, counts, best = shared.value
+    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _in_parts(batches):
-            documents = aligner.read(part["text"].to_pylist())
-            rows, places = np.unique(np.concatenate(documents), return_inverse=True)
-            pairs, sizes = aligner.links(rows), aligner.sizes(rows)
-            ends = np.cumsum(sizes[:, 2])
-            sums = [np.diff(np.concatenate([[0], np.cumsum(v[pairs])])[ends], prepend=0) for v in (best, counts)]
-            values = np.column_stack([sizes, sizes[:, 2], *sums])[places]
-            at = np.cumsum([0, *map(len, documents)])
-            totals = np.concatenate([np.zeros((1, 6), np.int64), np.cumsum(values, axis=0)])
-            totals = totals[at[1:]] - totals[at[:-1]]
-            groups = pa.array([aligner.groups(d) for d in documents], pa.string())
-            yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(c, pa.int64()) for c in totals.T), groups], names)
+            n_links = np.array([len(links) // 4 for links in part["links"].to_pylist()], np.int64)
+            ends = np.cumsum(n_links)
+            found = np.cumsum(shared.value[_numbers(part["links"])], axis=0)
+            best, count_sum = np.diff(np.concatenate([np.zeros((1, 2), np.int64), found])[ends], axis=0, prepend=0).T
+            groups = [zlib.decompress(g).decode() for g in part["groups"].to_pylist()]
+            columns = [part["doc_id"], part["n_a"], part["n_b"], *map(pa.array, (n_links, n_links, best, count_sum)), pa.array(groups, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, {', '.join(f'{c} bigint' for c in names[1:-1])}, groups string"
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(aligned, schema)
+    return linked.mapInArrow(rated, schema)

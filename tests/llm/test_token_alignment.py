@@ -74,3 +74,11 @@ def test_an_empty_table(spark, aligner):
     empty = spark.createDataFrame([], "doc_id long, text string")
     counts = token_alignment.count_links(empty, aligner)
     assert counts.sum() == 0 and token_alignment.align_documents(empty, aligner, counts).count() == 0
+
+
+def test_links_are_counted_in_the_documents_themselves(spark, aligner):
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts())], "doc_id long, text string")
+    counts = token_alignment.count_links(table, aligner)
+    alone, given = (token_alignment.align_documents(table, aligner, *c).orderBy("doc_id").collect() for c in ([], [counts]))
+    assert counts.sum() > 0 and alone == given
+    assert token_alignment.align_documents(table.limit(0), aligner).count() == 0
